@@ -6,11 +6,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import reports
+from shoplake.plans import landing, reports
 from shoplake.plans.models import MODELS, REFRESH_ORDER
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import new_run_dir
 from shoplake.sources.raw import RawExports
+from shoplake.sources.store import TableStore
 
 _DEPS = {"orders": ("customers", "stores"), "items": ("products",),
          "supplies": ("products",)}
@@ -245,3 +246,55 @@ def add_column_then_refresh(spark, data_dir):
     wh.store.register_view("customers", wh.view_prefix + "customers")
     wh.stage("customers", raw.export("raw_customers", 2))
     return wh.table("customers")
+
+
+# -- landing area ----------------------------------------------------------------------
+
+def landing_folder_ingest(spark, data_dir):
+    """Load every landing folder's raw files into raw tables; report each file."""
+    store = TableStore(spark, new_run_dir(spark, "raw"))
+    return landing.folder_ingest(landing.landing_files(spark, data_dir), store)
+
+
+def landing_backfill(spark, data_dir):
+    """Replay all landing folders in arrival order; report what each table holds."""
+    store = TableStore(spark, new_run_dir(spark, "raw"))
+    return landing.backfill(landing.landing_files(spark, data_dir), store)
+
+
+def landing_typed(spark, data_dir, table: str):
+    store = TableStore(spark, new_run_dir(spark, "quarantine"))
+    return landing.typed(landing.landing_files(spark, data_dir), table, quarantine=store)
+
+
+def landing_customers_typed(spark, data_dir):
+    return landing_typed(spark, data_dir, "customers")
+
+
+def landing_stores_typed(spark, data_dir):
+    return landing_typed(spark, data_dir, "stores")
+
+
+def landing_products_typed(spark, data_dir):
+    return landing_typed(spark, data_dir, "products")
+
+
+def landing_orders_typed(spark, data_dir):
+    return landing_typed(spark, data_dir, "orders")
+
+
+def landing_items_typed(spark, data_dir):
+    return landing_typed(spark, data_dir, "items")
+
+
+def landing_supplies_typed(spark, data_dir):
+    return landing_typed(spark, data_dir, "supplies")
+
+
+def landing_tweets_typed(spark, data_dir):
+    return landing_typed(spark, data_dir, "tweets")
+
+
+def csv_schema_inference(spark, data_dir):
+    """Column types of every loaded landing file, inferred over all its values."""
+    return landing.schema_inference(landing.landing_files(spark, data_dir))
