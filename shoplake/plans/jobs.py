@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import landing, reports
+from shoplake.plans import landing, mart_maintenance, reports
 from shoplake.plans.models import MODELS, REFRESH_ORDER
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import new_run_dir
@@ -298,3 +298,13 @@ def landing_tweets_typed(spark, data_dir):
 def csv_schema_inference(spark, data_dir):
     """Column types of every loaded landing file, inferred over all its values."""
     return landing.schema_inference(landing.landing_files(spark, data_dir))
+
+
+def mart_incremental_maintenance(spark, data_dir):
+    """Stored mart after export 1, then maintained through export 2's deltas."""
+    raw = RawExports(spark, data_dir)
+    wh = new_warehouse(spark)
+    wh.refresh(raw, 1, full=True)
+    mart_maintenance.store_mart(wh)
+    wh.refresh(raw, 2, record_delta=True)
+    return mart_maintenance.maintain_mart(wh)

@@ -28,6 +28,7 @@ from shoplake.sources.raw import RawExports
 from shoplake.sources.store import TableStore, Version
 
 CHANGES_SUFFIX = "__changes"
+DELTA_SUFFIX = "__delta"
 
 
 @dataclass
@@ -69,7 +70,7 @@ class Warehouse:
     # -- one model ---------------------------------------------------------
     def stage(self, model: Model | str, raw: DataFrame, full: bool = False,
               key_policy: str = "reissue", record_changes: bool = False,
-              props: dict | None = None) -> StageResult:
+              record_delta: bool = False, props: dict | None = None) -> StageResult:
         """Apply one raw export to one staging table.
 
         ``full`` (or no stored table) rebuilds it with keys from 1;
@@ -77,7 +78,8 @@ class Warehouse:
         from the stored high-water mark.  ``key_policy="stable"`` lets a
         changed row keep its stored key.  ``record_changes`` stores the
         applied rows with their reason ('new' or 'changed') next to the
-        table.
+        table.  ``record_delta`` stores the rows this run removes and adds
+        (column ``op``), which incremental mart maintenance reads.
         """
         m = MODELS[model] if isinstance(model, str) else model
         dims = {d: self.store.read(d) for d in m.depends}
@@ -86,7 +88,11 @@ class Warehouse:
         hwm = current.high_water_mark if current else 0
         keyed, n = assign_keys(shaped, m.key, m.order(), start_after=hwm)
         rows = keyed.select(*m.columns)
+        removed = None
         if current is None:
+            previous = self.store.current(m.name) if record_delta else None
+            if previous is not None:  # a full rebuild replaces every stored row
+                removed = self.store.read(m.name, previous).select(*m.columns)
             applied = rows.withColumn("__reason", F.lit("new"))
             next_state = rows
         else:
@@ -98,6 +104,17 @@ class Warehouse:
             elif key_policy != "reissue":
                 raise ValueError(f"key_policy must be 'reissue' or 'stable', not {key_policy!r}")
             next_state = upsert(existing, applied.drop("__reason"), list(m.match))
+            gone = applied.select(*[F.col(k).alias(f"__g_{k}") for k in m.match])
+            cond = None
+            for k in m.match:
+                c = existing[k] == gone[f"__g_{k}"]
+                cond = c if cond is None else cond & c
+            removed = existing.join(gone, cond, "left_semi").select(*m.columns)
+        if record_delta:
+            added = applied.select(*m.columns).withColumn("op", F.lit("added"))
+            delta = added if removed is None else removed.withColumn(
+                "op", F.lit("removed")).unionByName(added)
+            self.store.publish(m.name + DELTA_SUFFIX, delta)
         if record_changes:
             self.store.publish(m.name + CHANGES_SUFFIX, applied.select(
                 F.col(m.key).alias("new_key"), F.col(m.natural).alias("source_key"),
@@ -116,7 +133,7 @@ class Warehouse:
     # -- all models --------------------------------------------------------
     def refresh(self, raw: RawExports, load_id: int, full: bool = False,
                 key_policy: str = "reissue", order_join: str = "cast",
-                record_changes: bool = False) -> list[StageResult]:
+                record_changes: bool = False, record_delta: bool = False) -> list[StageResult]:
         """Apply export ``load_id`` to every staging table in dependency
         order, then publish the mart view over them."""
         results = []
@@ -125,7 +142,7 @@ class Warehouse:
             policy = "reissue" if name == "tweets" else key_policy
             results.append(self.stage(m, raw.export(m.raw, load_id), full=full,
                                       key_policy=policy, record_changes=record_changes,
-                                      props={"load_id": load_id}))
+                                      record_delta=record_delta, props={"load_id": load_id}))
         self.publish_mart(order_join=order_join)
         return results
 
