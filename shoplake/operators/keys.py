@@ -5,13 +5,15 @@ global ``ORDER BY`` gives, but that window runs in a single task.  Here the
 rows are range-partitioned and sorted by the full order (so a hot natural key
 with many distinct rows is spread over several partitions), each row gets its
 position inside its partition, the result is checkpointed once (range bounds
-come from sampling and could differ on a recomputation), and a per-partition
-row count -- one row per partition -- turns local positions into global ones.
+come from sampling and could differ on a recomputation), and per-partition
+row counts -- one number per partition -- turn local positions into global
+ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PART = "__part"
@@ -22,26 +24,35 @@ def assign_keys(df: DataFrame, key: str, order_by: list[Column],
                 start_after: int = 0) -> tuple[DataFrame, int]:
     """Add ``key`` = start_after + 1 .. start_after + N in ``order_by`` order.
 
-    Returns the keyed rows (lineage cut by a reliable checkpoint in the
-    shared checkpoint folder) and N.
+    Returns the keyed rows and N.  The rows keep the range partitioning of
+    the sort (partition i holds the i-th key range, in key order), so a
+    table clustered by this key can be written without another shuffle.
+    Lineage is cut by a reliable checkpoint in the shared checkpoint folder;
+    the rows are persisted first so writing the checkpoint does not sort
+    them a second time.
     """
     ordered = (df.orderBy(*order_by)
                .withColumn(_PART, F.spark_partition_id())
                .withColumn(_POS, F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    counts = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: a bounded, tiny window and broadcast.
-    w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART, "__n",
-        F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
-    offsets = offsets.checkpoint(eager=True)
-    total = offsets.agg(F.coalesce(F.sum("__n"), F.lit(0))).first()[0]
+    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered_cp = ordered.checkpoint(eager=True)
+    finally:
+        ordered.unpersist()
+    # One row per partition: bounded by the partition count, not the data.
+    counts = {r[0]: r[1] for r in
+              ordered_cp.groupBy(_PART).agg(F.count(F.lit(1))).collect()}
+    n_parts = max(counts, default=-1) + 1
+    offsets, total = [], 0
+    for p in range(n_parts):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    offset = (F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PART) + 1)
+              if offsets else F.lit(0))
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    keyed = (ordered.join(F.broadcast(offsets.select(_PART, "__offset")), _PART)
-             .withColumn(key, (F.lit(start_after) + F.col("__offset") + local + 1)
-                         .cast("bigint"))
-             .drop(_PART, _POS, "__offset"))
+    keyed = (ordered_cp.withColumn(key, (F.lit(start_after) + offset + local + 1)
+                                   .cast("bigint"))
+             .drop(_PART, _POS))
     return keyed, int(total)
 
 

@@ -14,6 +14,7 @@ state; running it again needs no cleanup.
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,35 @@ class StageResult:
     high_water_mark: int
 
 
+def run_in_dependency_order(names: list[str], fn, parallelism: int = 4) -> dict:
+    """Call ``fn(name)`` for each model once its dependencies are done.
+
+    ``names`` must list dependencies before dependents; with FIFO workers a
+    waiting model only waits on models that already started, so the pool
+    cannot deadlock.  The first failure is raised after running models end.
+    """
+    if parallelism <= 1:
+        return {n: fn(n) for n in names}
+    futures: dict[str, Future] = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for n in names:
+            deps = [futures[d] for d in MODELS[n].depends if d in futures]
+
+            def task(n=n, deps=deps):
+                for d in deps:
+                    d.result()
+                return fn(n)
+            futures[n] = pool.submit(task)
+        return {n: f.result() for n, f in futures.items()}
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, view_prefix: str = "staging_"):
+    def __init__(self, spark: SparkSession, root: str, view_prefix: str = "staging_",
+                 parallelism: int = 4):
         self.spark = spark
         self.store = TableStore(spark, root)
         self.view_prefix = view_prefix
+        self.parallelism = parallelism
 
     # -- reading -----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -110,6 +135,8 @@ class Warehouse:
                 c = existing[k] == gone[f"__g_{k}"]
                 cond = c if cond is None else cond & c
             removed = existing.join(gone, cond, "left_semi").select(*m.columns)
+        if record_delta or record_changes:
+            applied = applied.checkpoint(eager=True)  # read by several writes
         if record_delta:
             added = applied.select(*m.columns).withColumn("op", F.lit("added"))
             delta = added if removed is None else removed.withColumn(
@@ -124,9 +151,12 @@ class Warehouse:
             def check(written: DataFrame, _m=m) -> None:
                 check_primary_key(written, [_m.key], _m.name)
         new_hwm = hwm + n
+        # A full load is already range-partitioned and sorted by its new
+        # keys; other layouts need one range shuffle before the write.
+        in_key_order = current is None and list(m.cluster_by) == [m.key]
         version = self.store.publish(
             m.name, next_state, props={**(props or {}), "high_water_mark": new_hwm},
-            cluster_by=list(m.cluster_by), check=check)
+            cluster_by=None if in_key_order else list(m.cluster_by), check=check)
         self.store.register_view(m.name, self.view_prefix + m.name)
         return StageResult(m.name, version, n, new_hwm)
 
@@ -135,16 +165,21 @@ class Warehouse:
                 key_policy: str = "reissue", order_join: str = "cast",
                 record_changes: bool = False, record_delta: bool = False) -> list[StageResult]:
         """Apply export ``load_id`` to every staging table in dependency
-        order, then publish the mart view over them."""
-        results = []
-        for name in REFRESH_ORDER:
+        order, then publish the mart view over them.
+
+        Models that do not depend on each other run concurrently (Spark
+        schedules jobs from several threads side by side); a model starts
+        once the dimensions it looks up are published.
+        """
+        def run(name: str) -> StageResult:
             m = MODELS[name]
             policy = "reissue" if name == "tweets" else key_policy
-            results.append(self.stage(m, raw.export(m.raw, load_id), full=full,
-                                      key_policy=policy, record_changes=record_changes,
-                                      record_delta=record_delta, props={"load_id": load_id}))
+            return self.stage(m, raw.export(m.raw, load_id), full=full, key_policy=policy,
+                              record_changes=record_changes, record_delta=record_delta,
+                              props={"load_id": load_id})
+        results = run_in_dependency_order(list(REFRESH_ORDER), run, self.parallelism)
         self.publish_mart(order_join=order_join)
-        return results
+        return [results[n] for n in REFRESH_ORDER]
 
     def replay(self, raw: RawExports, load_ids: list[int] | None = None,
                key_policy: str = "reissue", order_join: str = "cast") -> None:
