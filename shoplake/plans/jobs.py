@@ -295,6 +295,11 @@ def landing_tweets_typed(spark, data_dir):
     return landing_typed(spark, data_dir, "tweets")
 
 
+def landing_quarantine(spark, data_dir):
+    """Records of loaded landing files that fail typing, with the reason."""
+    return landing.quarantine(landing.landing_files(spark, data_dir))
+
+
 def csv_schema_inference(spark, data_dir):
     """Column types of every loaded landing file, inferred over all its values."""
     return landing.schema_inference(landing.landing_files(spark, data_dir))

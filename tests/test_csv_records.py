@@ -47,7 +47,8 @@ def test_quoting_line_breaks_tokens_and_header_order(spark):
         ("f", "1", "u1", dt.datetime(2024, 1, 2, 3, 4, 5), 'hello, "world"\r\nsecond line'),
         ("f", "2", None, dt.datetime(2024, 1, 2, 3, 4, 5), None),
         ("f", "4", None, None, None)]
-    assert [tuple(r) for r in bad.collect()] == [("f", "unparsable: tweeted_at")]
+    assert [(r.folder, r.table_name, r.record, r.reason) for r in bad.collect()] == [
+        ("f", "tweets", "n/a ,3,not a time,None,z", "unparsable: tweeted_at")]
 
 
 def test_typed_numbers_and_flags(spark):
@@ -65,3 +66,13 @@ def test_typed_numbers_and_flags(spark):
     good, bad = land.typed_rows("stores")
     assert [(r.id, r.tax_rate) for r in good.collect()] == [("x", 0.0625)]
     assert bad.count() == 2
+
+
+def test_quarantine_lists_every_typed_entity(spark):
+    land = _landing(spark, [
+        ("f", "raw_products.csv", "sku,name,type,price,description\nA,T,food,5x,d\nB,U,food,7,e\n"),
+        ("f", "raw_orders.csv", "id,customer,store_id,ordered_at,subtotal,tax_paid,order_total\n"
+                                "1,c,s,2024-01-01 00:00:00,1,2,three\n"),
+    ])
+    got = sorted((r.table_name, r.reason) for r in land.quarantine().collect())
+    assert got == [("orders", "unparsable: order_total"), ("products", "unparsable: price")]
