@@ -1,8 +1,8 @@
 """The order-item mart: one wide row per order line and supply.
 
 Items join their order and the order's customer (inner: lines without
-either drop out), then the order's store, the product's supplies and the
-product (left: no match gives NULLs).  An item whose product has k supplies
+either drop out; orders meet customers first), then the order's store,
+the product's supplies and the product (left: no match gives NULLs).  An item whose product has k supplies
 appears k times.  ``order_join="cast"`` reads the item's order reference as
 a decimal integer and matches the order's surrogate key (non-integer text
 fails the job); ``"natural"`` matches the order's raw number text exactly.
@@ -28,19 +28,21 @@ MART_COLUMNS = ("item_id", "product_name", "type", "price", "description", "orde
 def flat_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
                stores: DataFrame, supplies: DataFrame, products: DataFrame,
                order_join: str = "cast") -> DataFrame:
-    i = items.select("item_id", F.col("order_id").alias("__i_order"),
-                     F.col("product_id").alias("__i_product"))
     o = orders.select(F.col("order_id").alias("__o_id"), F.col("source_id").alias("__o_src"),
                       F.col("customer_id").alias("__o_cust"),
                       F.col("store_id").alias("__o_store"), "ordered_at")
+    c = customers.select(F.col("customer_id").alias("__c_id"), "first_name")
+    # Orders meet their customers before the (larger) order lines do, so a
+    # sort-merge plan shuffles order rows, not line rows, by customer.
+    oc = o.join(c, o["__o_cust"] == c["__c_id"])
+    i = items.select("item_id", F.col("order_id").alias("__i_order"),
+                     F.col("product_id").alias("__i_product"))
     if order_join == "cast":
-        j = i.join(o, integer_key(i["__i_order"]) == o["__o_id"])
+        j = i.join(oc, integer_key(i["__i_order"]) == oc["__o_id"])
     elif order_join == "natural":
-        j = i.join(o, i["__i_order"] == o["__o_src"])
+        j = i.join(oc, i["__i_order"] == oc["__o_src"])
     else:
         raise ValueError(f"order_join must be 'cast' or 'natural', not {order_join!r}")
-    c = customers.select(F.col("customer_id").alias("__c_id"), "first_name")
-    j = j.join(c, j["__o_cust"] == c["__c_id"])
     s = stores.select(F.col("store_id").alias("__s_id"), "store_name", "opened_at", "tax_rate")
     j = j.join(s, j["__o_store"] == s["__s_id"], "left")
     u = supplies.select("supply_id", F.col("product_id").alias("__u_product"),
@@ -64,8 +66,7 @@ SELECT i.item_id, p.name AS product_name, p.type, p.price, p.description,
        o.order_id, o.ordered_at, c.first_name, s.store_id, s.store_name,
        s.opened_at, s.tax_rate, u.supply_id, u.cost, u.perishable
 FROM {items} i
-JOIN {orders} o ON {order_cond}
-JOIN {customers} c ON o.customer_id = c.customer_id
+JOIN ({orders} o JOIN {customers} c ON o.customer_id = c.customer_id) ON {order_cond}
 LEFT JOIN {stores} s ON o.store_id = s.store_id
 LEFT JOIN {supplies} u ON i.product_id = u.product_id
 LEFT JOIN {products} p ON i.product_id = p.product_id

@@ -128,6 +128,11 @@ class Warehouse:
                 applied = keep_stable_keys(applied, existing, list(m.match), m.key)
             elif key_policy != "reissue":
                 raise ValueError(f"key_policy must be 'reissue' or 'stable', not {key_policy!r}")
+            # The change set feeds both the delete and the insert side of the
+            # upsert; materialize it once instead of joining export and table
+            # twice.  Its measured size then lets adaptive execution broadcast
+            # it when it is small.
+            applied = applied.checkpoint(eager=True)
             next_state = upsert(existing, applied.drop("__reason"), list(m.match))
             gone = applied.select(*[F.col(k).alias(f"__g_{k}") for k in m.match])
             cond = None
@@ -135,8 +140,6 @@ class Warehouse:
                 c = existing[k] == gone[f"__g_{k}"]
                 cond = c if cond is None else cond & c
             removed = existing.join(gone, cond, "left_semi").select(*m.columns)
-        if record_delta or record_changes:
-            applied = applied.checkpoint(eager=True)  # read by several writes
         if record_delta:
             added = applied.select(*m.columns).withColumn("op", F.lit("added"))
             delta = added if removed is None else removed.withColumn(
