@@ -154,12 +154,19 @@ class Warehouse:
             def check(written: DataFrame, _m=m) -> None:
                 check_primary_key(written, [_m.key], _m.name)
         new_hwm = hwm + n
-        # A full load is already range-partitioned and sorted by its new
-        # keys; other layouts need one range shuffle before the write.
-        in_key_order = current is None and list(m.cluster_by) == [m.key]
-        version = self.store.publish(
-            m.name, next_state, props={**(props or {}), "high_water_mark": new_hwm},
-            cluster_by=None if in_key_order else list(m.cluster_by), check=check)
+        table_props = {**(props or {}), "high_water_mark": new_hwm}
+        if current is not None and not m.rules:
+            # Append-only log: applied rows are new keys only, so stored
+            # rows stay where they are and only the new rows are written.
+            version = self.store.append(m.name, applied.select(*m.columns), table_props,
+                                        cluster_by=list(m.cluster_by))
+        else:
+            # A full load is already range-partitioned and sorted by its new
+            # keys; other layouts need one range shuffle before the write.
+            in_key_order = current is None and list(m.cluster_by) == [m.key]
+            version = self.store.publish(
+                m.name, next_state, props=table_props,
+                cluster_by=None if in_key_order else list(m.cluster_by), check=check)
         self.store.register_view(m.name, self.view_prefix + m.name)
         return StageResult(m.name, version, n, new_hwm)
 

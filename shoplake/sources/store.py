@@ -3,8 +3,8 @@
 Plain Parquet has no DELETE or MERGE, and Spark refuses to overwrite a table
 it is reading.  A table here is therefore a folder of immutable data
 versions plus a small commit log: ``<root>/<table>/_log/<n>.json`` names the
-data folder of version ``n``, its column list and table properties (such as
-the key high-water mark).  A writer first writes a fresh data folder, may
+data folders of version ``n`` (one after a rewrite, several after appends),
+its column list and table properties (such as the key high-water mark).  A writer first writes a fresh data folder, may
 check it, and only then commits the log entry.  Readers always see the last
 committed version, so a stopped job leaves the old state readable and a
 rerun needs no cleanup.  One writer per table is assumed.
@@ -19,8 +19,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Fs:
@@ -44,6 +43,21 @@ class Fs:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def qualify(self, path: str) -> str:
+        fs, p = self._p(path)
+        return str(fs.makeQualified(p))
+
+    def empty_files(self, path: str) -> list[tuple[str, int]]:
+        """(qualified path, modification millis) of zero-length files under
+        ``path``, recursively: file metadata only, no contents."""
+        fs, p = self._p(path)
+        out, it = [], fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            if st.getLen() == 0:
+                out.append((str(st.getPath()), int(st.getModificationTime())))
+        return out
+
     def read_text(self, path: str) -> str:
         fs, p = self._p(path)
         stream = fs.open(p)
@@ -78,7 +92,7 @@ class Version:
     """One committed version of a stored table."""
 
     number: int
-    data: str
+    data: list[str]
     columns: list[tuple[str, str]]
     props: dict = field(default_factory=dict)
 
@@ -105,8 +119,8 @@ class TableStore:
             return None
         n = max(nums)
         meta = json.loads(self.fs.read_text(f"{self._log(name)}/{n:08d}.json"))
-        return Version(n, meta["data"], [tuple(c) for c in meta["columns"]],
-                       meta.get("props", {}))
+        data = meta["data"] if isinstance(meta["data"], list) else [meta["data"]]
+        return Version(n, data, [tuple(c) for c in meta["columns"]], meta.get("props", {}))
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -114,17 +128,14 @@ class TableStore:
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """The table's rows in its committed column order.
 
-        Columns added after a data folder was written read as NULL.
+        The version's data folders are read with its committed schema, so
+        columns added after a folder was written read as NULL.
         """
         v = version or self.current(name)
         if v is None:
             raise FileNotFoundError(f"table {name!r} has no committed version")
-        df = self.spark.read.parquet(v.data)
-        have = set(df.columns)
-        cols: list[Column] = [
-            F.col(c) if c in have else F.lit(None).cast(t).alias(c)
-            for c, t in v.columns]
-        return df.select(*cols)
+        schema = ", ".join(f"`{c}` {t}" for c, t in v.columns)
+        return self.spark.read.schema(schema).parquet(*v.data)
 
     def high_water_mark(self, name: str) -> int:
         v = self.current(name)
@@ -144,10 +155,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, name: str, data: str, columns: list[tuple[str, str]],
+    def commit(self, name: str, data: str | list[str], columns: list[tuple[str, str]],
                props: dict | None = None) -> Version:
         cur = self.current(name)
         n = (cur.number if cur else 0) + 1
+        data = [data] if isinstance(data, str) else list(data)
         meta = {"data": data, "columns": [list(c) for c in columns],
                 "props": props or {}}
         self.fs.write_text_atomic(f"{self._log(name)}/{n:08d}.json", json.dumps(meta))
@@ -165,6 +177,16 @@ class TableStore:
         columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         return self.commit(name, data, columns, props)
 
+    def append(self, name: str, df: DataFrame, props: dict | None = None,
+               cluster_by: list[str] | None = None) -> Version:
+        """Add rows without rewriting stored ones: the new version lists the
+        old data folders plus one folder holding only ``df``."""
+        cur = self.current(name)
+        if cur is None:
+            return self.publish(name, df, props, cluster_by)
+        data = self.write_data(name, df, cluster_by)
+        return self.commit(name, cur.data + [data], cur.columns, {**cur.props, **(props or {})})
+
     def set_props(self, name: str, **props) -> Version:
         """Commit a new version with the same rows and updated properties."""
         cur = self.current(name)

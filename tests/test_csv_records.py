@@ -76,3 +76,22 @@ def test_quarantine_lists_every_typed_entity(spark):
     ])
     got = sorted((r.table_name, r.reason) for r in land.quarantine().collect())
     assert got == [("orders", "unparsable: order_total"), ("products", "unparsable: price")]
+
+
+def test_landing_folders_read_from_storage(spark, tmp_path):
+    from shoplake.sources.landing import read_landing_root
+    root = tmp_path / "landing"
+    (root / "d1" / "sub").mkdir(parents=True)
+    (root / "d1" / "raw_a.csv").write_text('id,name\n1,"x\ny"\n2,z\n')
+    (root / "d1" / "raw_b.csv").write_text("")
+    (root / "d1" / "sub" / "raw_c.csv").write_text("id\n1\n")
+    (root / "d2").mkdir()
+    (root / "d2" / "raw_a.csv").write_text("id,name\n")
+    files = read_landing_root(spark, str(root))
+    assert sorted((r.folder, r.file_name, r.body) for r in files.collect()) == [
+        ("d1", "raw_a.csv", 'id,name\n1,"x\ny"\n2,z\n'), ("d1", "raw_b.csv", ""),
+        ("d1", "sub/raw_c.csv", "id\n1\n"), ("d2", "raw_a.csv", "id,name\n")]
+    report = sorted((r.folder, r.file_name, r.outcome, r.n_rows)
+                    for r in Landing(files).report().collect())
+    assert report == [("d1", "raw_a.csv", "loaded", 2), ("d1", "raw_b.csv", "empty", 0),
+                      ("d2", "raw_a.csv", "header_only", 0)]
