@@ -209,16 +209,16 @@ class Warehouse:
         create_mart_view(self.spark, names, mart=mart, order_join=order_join)
 
     def state_report(self) -> DataFrame:
-        """One row per staging table: stored row count and high-water mark."""
-        parts = []
+        """One row per staging table: stored row count and high-water mark,
+        from table metadata (row counts are taken while writing)."""
+        rows = []
         for name in REFRESH_ORDER:
             v = self.store.current(name)
             if v is None:
                 continue
-            parts.append(self.store.read(name, v).agg(F.count(F.lit(1)).alias("n_rows"))
-                         .select(F.lit(name).alias("table_name"), "n_rows",
-                                 F.lit(v.high_water_mark).cast("bigint").alias("high_water_mark")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            n = v.props.get("n_rows")
+            if n is None:
+                n = self.store.read(name, v).count()
+            rows.append((name, int(n), v.high_water_mark))
+        return self.spark.createDataFrame(
+            rows, "table_name string, n_rows bigint, high_water_mark bigint")

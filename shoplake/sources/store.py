@@ -19,7 +19,8 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class Fs:
@@ -142,8 +143,9 @@ class TableStore:
         return v.high_water_mark if v else 0
 
     def write_data(self, name: str, df: DataFrame,
-                   cluster_by: list[str] | None = None) -> str:
-        """Write rows to a fresh, not yet visible data folder.
+                   cluster_by: list[str] | None = None) -> tuple[str, int]:
+        """Write rows to a fresh, not yet visible data folder; returns the
+        folder and the number of rows written (counted during the write).
 
         ``cluster_by`` range-partitions and sorts the rows so each file holds
         one contiguous, ascending key range: a lookup of one key touches one
@@ -152,8 +154,11 @@ class TableStore:
         path = f"{self.root}/{name}/data-{uuid.uuid4().hex}"
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        # Observed above any shuffle, so only the writing pass is counted
+        # (not the sampling pass of the range partitioning).
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists").parquet(path)
+        return path, int(seen.get["n_rows"])
 
     def commit(self, name: str, data: str | list[str], columns: list[tuple[str, str]],
                props: dict | None = None) -> Version:
@@ -170,12 +175,11 @@ class TableStore:
                 check=None) -> Version:
         """Write ``df`` as the next version; ``check(written_df)`` may raise
         to abort before the version becomes visible."""
-        data = self.write_data(name, df, cluster_by)
-        written = self.spark.read.parquet(data)
+        data, n = self.write_data(name, df, cluster_by)
         if check is not None:
-            check(written)
+            check(self.spark.read.parquet(data))
         columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        return self.commit(name, data, columns, props)
+        return self.commit(name, data, columns, {**(props or {}), "n_rows": n})
 
     def append(self, name: str, df: DataFrame, props: dict | None = None,
                cluster_by: list[str] | None = None) -> Version:
@@ -184,8 +188,12 @@ class TableStore:
         cur = self.current(name)
         if cur is None:
             return self.publish(name, df, props, cluster_by)
-        data = self.write_data(name, df, cluster_by)
-        return self.commit(name, cur.data + [data], cur.columns, {**cur.props, **(props or {})})
+        data, n = self.write_data(name, df, cluster_by)
+        rows = int(cur.props["n_rows"]) + n if "n_rows" in cur.props else None
+        merged = {**cur.props, **(props or {})}
+        if rows is not None:
+            merged["n_rows"] = rows
+        return self.commit(name, cur.data + [data], cur.columns, merged)
 
     def set_props(self, name: str, **props) -> Version:
         """Commit a new version with the same rows and updated properties."""
