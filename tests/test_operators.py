@@ -146,3 +146,40 @@ def test_store_failed_check_keeps_previous_version(spark):
     got = store.read("t")
     assert got.columns == ["k", "date_name"] and got.where("date_name IS NULL").count() == 2
     assert store.current("t").number == 2
+
+
+def _brute_changes(src, existing, rules):
+    """Rows of ``src`` that are new or differ from some stored row by a rule."""
+    def differs(rule, new, old):
+        if rule == "strict":
+            return new is not None and old is not None and new != old
+        if rule == "ignore_case":
+            return new is not None and old is not None and new.lower() != old.lower()
+        return new != old  # null_safe: None counts as a value
+    out = []
+    for row in src:
+        same = [e for e in existing if row[1] is not None and e[1] == row[1]]
+        if not same:
+            out.append((row[0], "new"))
+        elif any(differs(r, row[c], e[c]) for e in same for r, c in rules):
+            out.append((row[0], "changed"))
+    return sorted(out)
+
+
+_text = st.one_of(st.none(), st.sampled_from(["a", "A", "b", "B b", ""]))
+_row = st.tuples(st.one_of(st.none(), st.sampled_from(["hot", "k1", "k2", "k3"])), _text,
+                 st.one_of(st.none(), st.integers(0, 2)), st.one_of(st.none(), st.booleans()))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_row, max_size=25), st.lists(_row, max_size=25))
+def test_detect_changes_matches_brute_force(spark, src_rows, old_rows):
+    schema = "k bigint, sid string, name string, n int, flag boolean"
+    src = [(i,) + r for i, r in enumerate(src_rows)]
+    old = [(100 + i,) + r for i, r in enumerate(old_rows)]
+    rules = [("ignore_case", "name"), ("strict", "n"), ("null_safe", "flag")]
+    got = detect_changes(spark.createDataFrame(src, schema), spark.createDataFrame(old, schema),
+                         ["sid"], rules, "reason")
+    idx = {"name": 2, "n": 3, "flag": 4}
+    assert sorted((r.k, r.reason) for r in got.collect()) == _brute_changes(
+        src, old, [(r, idx[c]) for r, c in rules])
