@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans import landing, mart_maintenance, reports
 from shoplake.plans.models import MODELS, REFRESH_ORDER
-from shoplake.plans.warehouse import Warehouse
+from shoplake.plans.warehouse import Warehouse, run_in_dependency_order
 from shoplake.session import new_run_dir
 from shoplake.sources.raw import RawExports
 from shoplake.sources.store import TableStore
@@ -33,8 +33,9 @@ def stage_first_load(spark: SparkSession, data_dir: str, table: str,
                      load_id: int = 1) -> DataFrame:
     """Full load of one staging table (and the dimensions it looks up)."""
     wh, raw = new_warehouse(spark, f"stage-{table}"), RawExports(spark, data_dir)
-    for t in _closure(table):
-        wh.stage(t, raw.export(MODELS[t].raw, load_id), full=True)
+    run_in_dependency_order(
+        _closure(table), lambda t: wh.stage(t, raw.export(MODELS[t].raw, load_id), full=True),
+        wh.parallelism)
     return wh.published(table)
 
 
@@ -45,11 +46,12 @@ def stage_next_load(spark: SparkSession, data_dir: str, table: str,
     changed rows keep their stored key."""
     wh, raw = new_warehouse(spark, f"stage-{table}"), RawExports(spark, data_dir)
     tables = _closure(table)
-    for t in tables:
-        wh.stage(t, raw.export(MODELS[t].raw, 1), full=True)
-    for t in tables:
-        wh.stage(t, raw.export(MODELS[t].raw, 2),
-                 key_policy="stable" if t in stable else "reissue")
+    run_in_dependency_order(
+        tables, lambda t: wh.stage(t, raw.export(MODELS[t].raw, 1), full=True), wh.parallelism)
+    run_in_dependency_order(
+        tables, lambda t: wh.stage(t, raw.export(MODELS[t].raw, 2),
+                                   key_policy="stable" if t in stable else "reissue"),
+        wh.parallelism)
     return wh, wh.published(table)
 
 

@@ -95,3 +95,14 @@ def test_landing_folders_read_from_storage(spark, tmp_path):
                     for r in Landing(files).report().collect())
     assert report == [("d1", "raw_a.csv", "loaded", 2), ("d1", "raw_b.csv", "empty", 0),
                       ("d2", "raw_a.csv", "header_only", 0)]
+
+
+def test_inferred_rows_cast_each_column(spark):
+    land = _landing(spark, [("f", "raw_x.csv", "a,b,c,d,e\n1,2.5,true,2024-01-01T00:00:00,x\n"
+                                                "NA,3,False,,y\n-4,1e3,TRUE,2024-02-01 10:00:00,\n")])
+    df = land.inferred_rows("f", "raw_x.csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        "bigint", "double", "boolean", "timestamp_ntz", "string"]
+    assert sorted((tuple(r) for r in df.collect()), key=str) == sorted([
+        (1, 2.5, True, dt.datetime(2024, 1, 1), "x"), (None, 3.0, False, None, "y"),
+        (-4, 1000.0, True, dt.datetime(2024, 2, 1, 10), None)], key=lambda r: str(r))
