@@ -160,13 +160,20 @@ class Warehouse:
             # rows stay where they are and only the new rows are written.
             version = self.store.append(m.name, applied.select(*m.columns), table_props,
                                         cluster_by=list(m.cluster_by))
-        else:
+        elif current is None:
             # A full load is already range-partitioned and sorted by its new
             # keys; other layouts need one range shuffle before the write.
-            in_key_order = current is None and list(m.cluster_by) == [m.key]
+            in_key_order = list(m.cluster_by) == [m.key]
             version = self.store.publish(
                 m.name, next_state, props=table_props,
                 cluster_by=None if in_key_order else list(m.cluster_by), check=check)
+        else:
+            # An incremental run rewrites the stored rows without a shuffle
+            # (a small change set is broadcast into the anti join) and sorts
+            # each file; range separation comes back with a full rebuild or
+            # ``recluster``.
+            version = self.store.publish(m.name, next_state, props=table_props, check=check,
+                                         sort_within=list(m.cluster_by))
         self.store.register_view(m.name, self.view_prefix + m.name)
         return StageResult(m.name, version, n, new_hwm)
 
@@ -191,6 +198,12 @@ class Warehouse:
         self.publish_mart(order_join=order_join)
         return [results[n] for n in REFRESH_ORDER]
 
+    def recluster(self, name: str) -> Version:
+        """Restore a staging table's lookup layout (range-separated files)."""
+        version = self.store.recluster(name, list(MODELS[name].cluster_by))
+        self.store.register_view(name, self.view_prefix + name)
+        return version
+
     def replay(self, raw: RawExports, load_ids: list[int] | None = None,
                key_policy: str = "reissue", order_join: str = "cast") -> None:
         """First export as a full refresh, each later one incrementally."""

@@ -142,18 +142,21 @@ class TableStore:
         v = self.current(name)
         return v.high_water_mark if v else 0
 
-    def write_data(self, name: str, df: DataFrame,
-                   cluster_by: list[str] | None = None) -> tuple[str, int]:
+    def write_data(self, name: str, df: DataFrame, cluster_by: list[str] | None = None,
+                   sort_within: list[str] | None = None) -> tuple[str, int]:
         """Write rows to a fresh, not yet visible data folder; returns the
         folder and the number of rows written (counted during the write).
 
         ``cluster_by`` range-partitions and sorts the rows so each file holds
         one contiguous, ascending key range: a lookup of one key touches one
-        file and Parquet min/max statistics prune the rest.
+        file and Parquet min/max statistics prune the rest.  ``sort_within``
+        only sorts each file (no shuffle), so row groups keep tight ranges.
         """
         path = f"{self.root}/{name}/data-{uuid.uuid4().hex}"
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        elif sort_within:
+            df = df.sortWithinPartitions(*sort_within)
         # Observed above any shuffle, so only the writing pass is counted
         # (not the sampling pass of the range partitioning).
         seen = Observation()
@@ -171,11 +174,11 @@ class TableStore:
         return Version(n, data, columns, props or {})
 
     def publish(self, name: str, df: DataFrame, props: dict | None = None,
-                cluster_by: list[str] | None = None,
-                check=None) -> Version:
+                cluster_by: list[str] | None = None, check=None,
+                sort_within: list[str] | None = None) -> Version:
         """Write ``df`` as the next version; ``check(written_df)`` may raise
         to abort before the version becomes visible."""
-        data, n = self.write_data(name, df, cluster_by)
+        data, n = self.write_data(name, df, cluster_by, sort_within)
         if check is not None:
             check(self.spark.read.parquet(data))
         columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
@@ -195,6 +198,13 @@ class TableStore:
             merged["n_rows"] = rows
         return self.commit(name, cur.data + [data], cur.columns, merged)
 
+    def recluster(self, name: str, cluster_by: list[str]) -> Version:
+        """Rewrite the current rows range-separated and sorted by
+        ``cluster_by``, keeping columns and properties."""
+        cur = self.current(name)
+        data, _ = self.write_data(name, self.read(name, cur), cluster_by)
+        return self.commit(name, data, cur.columns, cur.props)
+
     def set_props(self, name: str, **props) -> Version:
         """Commit a new version with the same rows and updated properties."""
         cur = self.current(name)

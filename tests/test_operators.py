@@ -183,3 +183,20 @@ def test_detect_changes_matches_brute_force(spark, src_rows, old_rows):
     idx = {"name": 2, "n": 3, "flag": 4}
     assert sorted((r.k, r.reason) for r in got.collect()) == _brute_changes(
         src, old, [(r, idx[c]) for r, c in rules])
+
+
+def test_recluster_gives_sorted_non_overlapping_files(spark):
+    import pyarrow.parquet as pq
+    store = TableStore(spark, new_run_dir(spark, "recluster-test"))
+    df = spark.range(0, 5000).selectExpr("(id * 7919) % 5000 AS k").repartition(5)
+    store.publish("t", df)
+    store.recluster("t", ["k"])
+    v = store.current("t")
+    ranges = []
+    for f in spark.read.parquet(*v.data).inputFiles():
+        ks = pq.read_table(f.replace("file://", "")).column("k").to_pylist()
+        assert ks == sorted(ks)
+        ranges.append((ks[0], ks[-1]))
+    ranges.sort()
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert sorted(r.k for r in store.read("t").collect()) == list(range(5000))

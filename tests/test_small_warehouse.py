@@ -98,3 +98,16 @@ def test_rerun_is_idempotent_for_unique_keys(spark, tmp_path):
     after = {t: wh.table(t).count() for t in ("customers", "orders", "items", "supplies")}
     assert after == {**before, "supplies": before["supplies"] + 1}
     assert wh.high_water_mark("orders") == 12
+
+
+def test_clustered_item_write_layout(spark, sf_medium):
+    df = jobs.clustered_staging_write(spark, sf_medium)
+    ranges = []
+    for f in df.inputFiles():
+        ks = pq.read_table(f.replace("file://", "")).column("item_id").to_pylist()
+        if ks:
+            assert ks == sorted(ks)
+            ranges.append((ks[0], ks[-1]))
+    ranges.sort()
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert df.count() == jobs.stage_items_full(spark, sf_medium).count()
