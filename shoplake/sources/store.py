@@ -180,7 +180,7 @@ class TableStore:
         to abort before the version becomes visible."""
         data, n = self.write_data(name, df, cluster_by, sort_within)
         if check is not None:
-            check(self.spark.read.parquet(data))
+            check(self.spark.read.schema(df.schema).parquet(data))
         columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         return self.commit(name, data, columns, {**(props or {}), "n_rows": n})
 

@@ -111,3 +111,21 @@ def test_clustered_item_write_layout(spark, sf_medium):
     ranges.sort()
     assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert df.count() == jobs.stage_items_full(spark, sf_medium).count()
+
+
+def test_export_missing_from_a_table_applies_nothing(spark, tmp_path):
+    write_exports(str(tmp_path))
+    from shoplake.plans.warehouse import Warehouse
+    from shoplake.session import new_run_dir
+    from shoplake.sources.raw import RawExports
+    raw = RawExports(spark, str(tmp_path))
+    wh = Warehouse(spark, new_run_dir(spark, "empty-export"))
+    wh.refresh(raw, 1, full=True)
+    before = {t: (wh.table(t).count(), wh.high_water_mark(t)) for t in ("stores", "orders")}
+    wh.refresh(raw, 3)  # no table holds export 3
+    assert {t: (wh.table(t).count(), wh.high_water_mark(t)) for t in ("stores", "orders")} == before
+    # Rows whose key part is NULL are applied on every run; an empty export has none.
+    assert wh.table("supplies").count() == 3
+    fresh = Warehouse(spark, new_run_dir(spark, "empty-first"))
+    fresh.refresh(raw, 3, full=True)
+    assert fresh.table("orders").count() == 0 and spark.table("flat_items").count() == 0
