@@ -15,7 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
-    # Checkpoint files of numbered rows are dropped once nothing refers to them.
+    # Checkpoints of numbered rows are compressed, and dropped once nothing
+    # refers to them.
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
