@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 
 
 def natural_order(col: str) -> list[Column]:
@@ -38,13 +39,15 @@ def split_name(col: str, part: int) -> Column:
 def integer_key(col: Column) -> Column:
     """Read a text reference as a 64-bit integer key.
 
-    Decimal digits (leading zeros allowed) are read by value; a digit string
-    too large for BIGINT can equal no key and reads NULL; NULL stays NULL;
-    any other text fails the job with a cast error (ANSI cast).
+    Decimal digits with an optional sign (leading zeros allowed) are read by
+    value; a number too large for BIGINT can equal no key and reads NULL;
+    NULL stays NULL; any other text fails the job, whatever the session's
+    ANSI setting.
     """
     return (F.when(col.isNull(), F.lit(None).cast("bigint"))
-            .when(col.rlike(DIGITS), col.try_cast("bigint"))
-            .otherwise(col.cast("bigint")))
+            .when(col.rlike(SIGNED_DIGITS), col.try_cast("bigint"))
+            .otherwise(F.raise_error(F.concat(F.lit("not an integer key: "), col))
+                       .cast("bigint")))
 
 
 # Change rules.  Each returns a predicate over a new value and a stored

@@ -200,3 +200,15 @@ def test_recluster_gives_sorted_non_overlapping_files(spark):
     ranges.sort()
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert sorted(r.k for r in store.read("t").collect()) == list(range(5000))
+
+
+def test_integer_key_fails_without_ansi_mode(spark):
+    bad = spark.createDataFrame([("ab-1",)], "s string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="not an integer key"):
+            bad.select(integer_key(F.col("s"))).collect()
+        ok = spark.createDataFrame([("+7",), ("-3",)], "s string")
+        assert [r.k for r in ok.select(integer_key(F.col("s")).alias("k")).collect()] == [7, -3]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

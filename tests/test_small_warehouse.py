@@ -129,3 +129,21 @@ def test_export_missing_from_a_table_applies_nothing(spark, tmp_path):
     fresh = Warehouse(spark, new_run_dir(spark, "empty-first"))
     fresh.refresh(raw, 3, full=True)
     assert fresh.table("orders").count() == 0 and spark.table("flat_items").count() == 0
+
+
+def test_non_integer_order_reference_fails_cast_join_only(spark, tmp_path):
+    BAD = dict(BASE)
+    cols, rows = BASE["raw_items"]
+    BAD["raw_items"] = (cols, rows + [("i7", "ab-1", "A")])
+    folder = str(tmp_path)
+    for table, (cols, rows) in BAD.items():
+        schema = pa.schema([(c, TYPES.get(c, pa.string())) for c in cols] + [("load_id", pa.int32())])
+        data = list(zip(*[tuple(r) + (1,) for r in rows]))
+        pq.write_table(pa.table({n: list(v) for n, v in zip(schema.names, data)}, schema=schema),
+                       os.path.join(folder, f"{table}.parquet"))
+    wh = jobs.full_refresh(spark, folder)
+    with pytest.raises(Exception, match="not an integer key"):
+        wh.mart().collect()
+    with pytest.raises(Exception, match="not an integer key"):
+        spark.table("flat_items").collect()
+    assert len(wh.mart("natural").collect()) == 6
