@@ -13,14 +13,20 @@ def natural_order(col: str) -> list[Column]:
     """Sort keys for a text natural key: values made only of decimal digits
     come first, by numeric value; then other text by code point; NULL last.
 
-    Digit strings longer than a 38-digit decimal fall back to text order
-    among themselves (after all shorter numbers).
+    One text key carries the whole rule: digits become '0', their length
+    without leading zeros (4 digits), then those digits -- so numbers of any
+    length up to 9,999 digits compare by value -- and other text becomes
+    '1' followed by the text.  Equal values with different spellings ('12',
+    '012') are then ordered by their text.  A leading text key lets Spark's
+    sort compare 8-byte prefixes instead of whole rows.
     """
     c = F.col(col)
-    is_num = c.rlike(DIGITS)
-    cls = F.when(c.isNull(), F.lit(2)).when(is_num, F.lit(0)).otherwise(F.lit(1))
-    num = F.when(is_num, F.expr(f"try_cast(`{col}` AS DECIMAL(38,0))"))
-    return [cls.asc(), num.asc_nulls_last(), c.asc_nulls_last()]
+    stripped = F.expr(f"TRIM(LEADING '0' FROM `{col}`)")
+    key = (F.when(c.rlike(DIGITS),
+                  F.concat(F.lit("0"), F.lpad(F.length(stripped).cast("string"), 4, "0"),
+                           stripped))
+           .when(c.isNotNull(), F.concat(F.lit("1"), c)))
+    return [key.asc_nulls_last(), c.asc_nulls_last()]
 
 
 def ascending(cols: list[str]) -> list[Column]:

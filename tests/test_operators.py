@@ -15,10 +15,12 @@ from shoplake.sources.store import TableStore
 
 
 def test_natural_order_numbers_first_then_code_points_then_null(spark):
-    ids = ["10", "2", "b", "A", None, "002x", "Z", "9", "é"]
+    ids = ["10", "2", "b", "A", None, "002x", "Z", "9", "é", "", "000", "02", "1" + "0" * 40,
+           "9" * 39]
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     got = [r.id for r in df.orderBy(*natural_order("id")).collect()]
-    assert got == ["2", "9", "10", "002x", "A", "Z", "b", "é", None]
+    assert got == ["000", "02", "2", "9", "10", "9" * 39, "1" + "0" * 40,
+                   "", "002x", "A", "Z", "b", "é", None]
 
 
 def test_assign_keys_is_dense_and_ordered(spark):
