@@ -51,11 +51,8 @@ def flat_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
     p = products.select(F.col("product_id").alias("__p_id"),
                         F.col("name").alias("product_name"), "type", "price", "description")
     j = j.join(p, j["__i_product"] == p["__p_id"], "left")
-    return j.select(
-        "item_id", "product_name", "type", "price", "description",
-        F.col("__o_id").alias("order_id"), "ordered_at", "first_name",
-        F.col("__s_id").alias("store_id"), "store_name", "opened_at", "tax_rate",
-        "supply_id", "cost", "perishable")
+    j = j.withColumnRenamed("__o_id", "order_id").withColumnRenamed("__s_id", "store_id")
+    return j.select(*MART_COLUMNS)
 
 
 # The same mart as a SQL view over the published staging views, so it
