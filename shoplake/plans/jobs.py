@@ -13,10 +13,6 @@ from shoplake.session import new_run_dir
 from shoplake.sources.raw import RawExports
 from shoplake.sources.store import TableStore
 
-_DEPS = {"orders": ("customers", "stores"), "items": ("products",),
-         "supplies": ("products",)}
-
-
 def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, name))
 
@@ -25,7 +21,7 @@ def _closure(table: str) -> list[str]:
     need = {table}
     for t in reversed(REFRESH_ORDER):
         if t in need:
-            need.update(_DEPS.get(t, ()))
+            need.update(MODELS[t].depends)
     return [t for t in REFRESH_ORDER if t in need]
 
 
