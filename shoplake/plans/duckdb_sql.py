@@ -220,6 +220,15 @@ def _full_plan(load: int = 1) -> _Plan:
     return p
 
 
+def mart_after_exports(load_ids: list[int]) -> str:
+    """The mart after the first export in full and each later one
+    incrementally, in the given order."""
+    p = _Plan()
+    for k, load in enumerate(load_ids):
+        p.refresh(load, full=(k == 0))
+    return p.sql(_mart(p))
+
+
 # --- statements -----------------------------------------------------------
 
 STAGED_FIRST_LOAD = {t: stage_full_sql(t) for t in ORDER}

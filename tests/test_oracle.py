@@ -102,3 +102,19 @@ def test_drift_against_full_rebuild(spark, case):
     b = jobs.full_refresh(spark, case["folder"], load_id=2)
     assert rows(reports.staging_drift(case["incr"], b)) == \
         case["oracle"](S.STAGING_DRIFT_VS_FULL_REFRESH)
+
+
+def test_replay_of_three_exports(spark, tmp_path):
+    """Export 3 re-sends export 1, reverting export 2's edits."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for t in RAW_TABLES:
+        tbl = pq.read_table(os.path.join(src, f"{t}.parquet"))
+        again = tbl.filter(pc.equal(tbl["load_id"], 1))
+        again = again.set_column(again.schema.get_field_index("load_id"), "load_id",
+                                 pa.array([3] * again.num_rows, pa.int32()))
+        pq.write_table(pa.concat_tables([tbl, again]), tmp_path / f"{t}.parquet")
+    got = rows(jobs.warehouse_replay_exports(spark, str(tmp_path)))
+    assert got == Oracle(str(tmp_path))(S.mart_after_exports([1, 2, 3]))
