@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,11 +22,13 @@ DEFAULT_CONF = {
 
 
 def get_session(master: str | None = None, app_name: str = "shoplake",
-                conf: dict[str, str] | None = None) -> SparkSession:
+                conf: dict[str, str] | None = None,
+                shared: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs rely on.
 
-    The jobs compare timestamps without zone and cast key text with ANSI
-    semantics, so the time zone is pinned to UTC and ANSI mode is on.
+    ``shared`` names the folder that the driver and all executors reach; job
+    state and checkpoints go there.  Leave it out where the cluster already
+    sets ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,26 +37,26 @@ def get_session(master: str | None = None, app_name: str = "shoplake",
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if shared and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(shared)
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A
-    local session without either gets a fresh temporary folder; a cluster
-    session without one is an error, because a machine-local folder would not
-    be visible to executors.
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder.  There is no fallback: a machine-local folder would not be visible
+    to executors.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        path = tempfile.mkdtemp(prefix="shoplake-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if sc.getCheckpointDir() is None:
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
+    path = path or sc.getCheckpointDir()
+    if not path:
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir, or pass one to "
+                           "get_session(shared=...)")
     return path.rstrip("/")
 
 

@@ -14,9 +14,8 @@ def data_root() -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g"}
-    session = get_session("local[8]", app_name="shoplake-tests", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplake-tests-"))
+    session = get_session("local[8]", app_name="shoplake-tests", conf=conf,
+                          shared=tempfile.mkdtemp(prefix="shoplake-tests-"))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
