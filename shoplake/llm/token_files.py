@@ -21,6 +21,8 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,27 +46,53 @@ class DocumentEncoder:
     """Encodes texts with a tokenizer (its JSON text) that never joins text across white space.
 
     Each distinct run of other characters is encoded once and remembered, up to
-    ``remembered`` of them.
+    ``remembered`` of them.  New runs are encoded many at a time, with a mark
+    between them that the tokenizer turns into one id.
     """
 
     RUN = re.compile(r"[^ \t\r\n]+")
+    MARK = "\x1e"
 
-    def __init__(self, tokenizer: str, end_id: int, remembered: int = 400_000) -> None:
+    def __init__(self, tokenizer: str, end_id: int, remembered: int = 800_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.end = struct.pack("<I", end_id)
         self.remembered, self.known = remembered, {}
+        self.mark, *more = self._ids(self.MARK)
+        if more:
+            raise ValueError("the tokenizer needs several ids for a control character")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, runs: list[str]) -> None:
+        plain = [r for r in runs if self.MARK not in r]
+        for i in range(0, len(plain), 1_000):
+            part = plain[i:i + 1_000]
+            ids = self._ids(f" {self.MARK} ".join(part))
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * 4
+            raw, start = ids.tobytes(), 0
+            for run, end in zip(part, ends.tolist(), strict=True):
+                self.known[run] = raw[start:end]
+                start = end + 4
+        for run in set(runs).difference(plain):
+            self.known[run] = self._ids(run).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text and the end id, as little-endian 32-bit integers."""
-        for text in texts:
-            runs = self.RUN.findall(text or "")
-            if new := list(set(runs).difference(self.known)):
-                if len(self.known) > self.remembered:
-                    self.known.clear()
-                    new = list(set(runs))
-                for run, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[run] = np.array(coded.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, runs)) + self.end
+        texts = iter(texts)
+        while part := [self.RUN.findall(t or "") for t in islice(texts, 500)]:
+            runs = set().union(*part)
+            if len(self.known) > self.remembered:
+                self.known.clear()
+            self._learn(list(runs.difference(self.known)))
+            for found in part:
+                yield b"".join(map(self.known.__getitem__, found)) + self.end
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, end_id: int) -> DocumentEncoder:
+    """The encoder of a worker process; its tasks share what it remembers."""
+    return DocumentEncoder(tokenizer, end_id)
 
 
 class FrameWriter:
@@ -202,7 +230,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str,
                .repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, name = DocumentEncoder(tokenizer, end_id), None, f"{uuid.uuid4().hex}.ids.zst"
+        encoder, writer, name = shared_encoder(tokenizer, end_id), None, f"{uuid.uuid4().hex}.ids.zst"
         store, path = fs.FileSystem.from_uri(folder)
         for b in batches:
             if not b.num_rows:
