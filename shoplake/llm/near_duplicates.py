@@ -5,16 +5,16 @@ one representative.  Representatives that agree in a whole band of signature
 minima are candidates; a candidate pair is a link only if the signatures allow
 it and the full sets confirm it.  Linked documents form components.
 
-A bucket never produces all its pairs.  In each round every document meets one
-document of another component in its buckets, the one it shares most bands
-with.  Confirmed links merge components.  Rounds end when three in a row, with different
-documents to meet, find no link.
+A bucket never produces all its pairs.  In each turn a few of its documents stand
+for the rest, and every other one meets those of another component.  Confirmed
+links merge components, which closes buckets.  Turns, each with other documents to
+meet, go on until one finds no link.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import xxhash
@@ -132,10 +132,11 @@ class MinHasher:
                     self.shingles(a["text"], known), self.shingles(b["text"], known))))
             return [linked]
 
+        columns = pairs.columns
         side = lambda key, name: signed.select(F.col("doc_id").alias(key), F.struct("text", "signature").alias(name))
         both = (pairs.join(side("a", "one"), "a").join(side("b", "other"), "b")
-                .select("a", "b", F.struct("one", "other").alias("texts")))
-        return with_texts_read(both, "texts", "linked boolean", read).where("linked").select("a", "b")
+                .select(*columns, F.struct("one", "other").alias("texts")))
+        return with_texts_read(both, "texts", "linked boolean", read).where("linked").select(*columns)
 
 
 def near_duplicate_components(documents: DataFrame, hasher: MinHasher = MinHasher()) -> DataFrame:
@@ -154,21 +155,26 @@ def near_duplicate_components(documents: DataFrame, hasher: MinHasher = MinHashe
     members = first.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
     members = members.join(members.groupBy("bucket").count().where("count > 1"), "bucket")
     company = members.groupBy("node").agg(F.sum("count").alias("company"))
-    members = stored(members.drop("count").join(company, "node"), "buckets")
+    members = stored(members.drop("count").join(company, "node").withColumn("component", F.col("node")), "buckets")
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    signed = stored(hasher.signed(documents.join(candidates, "doc_id", "left_semi")), "candidates")
-
-    groups, tried, turn, vain = None, None, 0, 0
-    while vain < 3:
-        pairs = stored(_partners(members, groups, tried, turn), "pairs")
+    # Candidates grow with the corpus, so they are never broadcast.
+    signed = stored(hasher.signed(documents.join(candidates.hint("merge"), "doc_id", "left_semi")), "candidates")
+
+    confirmed, tried, turn = [], None, 0
+    while True:
+        open_ = _with_hubs(members, turn)
+        pairs = _meetings(open_)
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
         links = stored(hasher.confirmed(pairs, signed), "confirmed")
-        tried = pairs if tried is None else tried.union(pairs)
         if links.isEmpty():
-            vain += 1
-        else:
-            vain = 0
-            groups = connected_components(links) if groups is None else _merged(groups, links)
+            break
+        confirmed.append(links.select("a", "b"))
+        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
+        members = _merged(open_.select(*members.columns), links)
         turn += 1
+    groups = connected_components(reduce(DataFrame.union, confirmed)) if confirmed else None
 
     found = profiles.join(first.select("set_key", F.col("doc_id").alias("node")), "set_key", "left")
     if groups is not None:
@@ -179,46 +185,43 @@ def near_duplicate_components(documents: DataFrame, hasher: MinHasher = MinHashe
                         F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
-def _partners(members: DataFrame, groups: DataFrame | None, tried: DataFrame | None,
-              turn: int) -> DataFrame:
-    """For each node, the untried node of another group that it shares most buckets with.
+def _with_hubs(members: DataFrame, turn: int) -> DataFrame:
+    """Members of the buckets that hold several components, with who stands for each bucket.
 
-    In each bucket a hub stands for the rest: a node that is much in company, as
-    the original of many edited copies is.  Members of the hub's own group meet a
-    node of another.  Who stands for a bucket changes from turn to turn.
+    The first hub is much in company, as the original of many edited copies is; two
+    more are of different components.  They change from turn to turn.
     """
-    if groups is None:
-        placed = members.withColumn("component", F.col("node"))
-    else:
-        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     luck = F.lit(1) if turn == 0 else F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(1_009))
-    draw = F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "node"), "component", "node")
-    ends = (placed.groupBy("bucket")
-            .agg(F.max(F.struct(F.col("company") * luck, "component", "node")).alias("hub"),
+    who = (F.col("component"), F.col("node"))
+    draw = F.struct(F.xxhash64(F.lit(turn), "component"), F.xxhash64(F.lit(turn), "node"), *who)
+    hubs = (members.groupBy("bucket")
+            .agg(F.max(F.struct(F.col("company") * luck, *who)).alias("hub"),
                  F.min(draw).alias("low"), F.max(draw).alias("high"))
-            .where("low.component <> high.component"))
-    met = placed.join(ends, "bucket").select("node", F.expr("""
-        case when component <> hub.component then hub.node
-             when component <> low.component then low.node else high.node end""").alias("other"))
-    met = (met.groupBy("node", "other").count()
-           .withColumn("a", F.least("node", "other")).withColumn("b", F.greatest("node", "other")))
-    if tried is not None:
-        met = met.join(tried, ["a", "b"], "left_anti")
-    return (met.groupBy("node").agg(F.max(F.struct("count", F.xxhash64("other"), "a", "b")).alias("best"))
-            .select("best.a", "best.b").distinct())
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Groups after further links between them."""
-    def placed(df: DataFrame, key: str) -> DataFrame:
-        return (df.join(groups.toDF(key, "to"), key, "left")
-                .withColumn(key, F.coalesce("to", key)).drop("to"))
-
-    moved = connected_components(placed(placed(links, "a"), "b").select("a", "b"))
-    renamed = (groups.join(moved.toDF("component", "to"), "component", "left")
-               .select("node", F.coalesce("to", "component").alias("component")))
-    fresh = moved.join(groups, "node", "left_anti")
-    return stored(renamed.union(fresh.select("node", "component")), "groups")
+            .where("low.component <> high.component")
+            .select("bucket", F.array(*(F.struct(f"{h}.component", f"{h}.node") for h in ("hub", "low", "high")))
+                    .alias("hubs")))
+    return members.join(hubs, "bucket")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a member and a hub of another component, with their components."""
+    others = F.array_distinct(F.filter("hubs", lambda h: h["component"] != F.col("component")))
+    met = members.select("component", "node", F.explode(others).alias("hub"))
+    first = F.col("node") < F.col("hub.node")
+    pick = lambda yes, no: F.when(first, yes).otherwise(F.col(no))
+    return met.select(pick(F.col("node"), "hub.node").alias("a"), pick(F.col("hub.node"), "node").alias("b"),
+                      F.least("component", "hub.component").alias("low"),
+                      F.greatest("component", "hub.component").alias("high")).distinct()
+
+
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members after each component has joined the smallest one it has a link to."""
+    joins = links.groupBy("high").agg(F.min("low").alias("low"))
+    onward = joins.toDF("low", "lower")
+    joins = joins.join(onward, "low", "left").select(F.col("high").alias("component"),
+                                                     F.coalesce("lower", "low").alias("to"))
+    return stored(members.join(joins, "component", "left")
+                  .withColumn("component", F.coalesce("to", "component")).drop("to"), "buckets")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
