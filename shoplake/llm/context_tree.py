@@ -38,6 +38,16 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
+def _log_block(ones: np.ndarray, total: np.ndarray, at_once: int = 65_536) -> np.ndarray:
+    """Log-probability that a Krichevsky-Trofimov estimate gives a block of bits."""
+    found = np.empty(len(total))
+    for i in range(0, len(total), at_once):
+        n, one = total[i:i + at_once], ones[i:i + at_once]
+        found[i:i + at_once] = (_log_gamma(one + 0.5) + _log_gamma(n - one + 0.5)
+                                - _log_gamma(n + 1.0) - np.log(np.pi))
+    return found
+
+
 class ContextTree:
     """A tree built from the counts of all grams of the training text."""
 
@@ -46,36 +56,40 @@ class ContextTree:
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order].astype(np.int64)
         self.keys, self.before, self.own = {}, {}, {}
-        longer = None
         for k in range(depth, -1, -1):
             self.keys[k], self.before[k] = keys, np.concatenate([[0], np.cumsum(counts)])
-            longer = self._weigh(k, longer)
             if k:
                 short = keys & np.uint64((1 << 8 * k) - 1)
                 keys, place = np.unique(short, return_inverse=True)
                 counts = np.bincount(place, counts).astype(np.int64)
-        self.known = self.keys[depth]
-        self.scores = self._log10(self.known).astype(np.float32)
-
-    def _weigh(self, k: int, longer: list | None) -> list:
-        """Weighted block probabilities of the contexts of k bytes, and their own share in them."""
-        keys, before, blocks = self.keys[k], self.before[k], []
         for bit in range(8):
-            nodes = keys >> np.uint64(8 - bit)
-            first = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]])) if len(keys) else np.empty(0, int)
-            nodes = nodes[first]
-            total = np.diff(np.append(before[first], before[-1]))
-            ones = total - (before[np.searchsorted(keys, (nodes << np.uint64(8 - bit)) | np.uint64(1 << (7 - bit)))]
-                            - before[first])
-            block = (_log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1.0) - np.log(np.pi))
-            if longer is not None:
-                child, weighted = longer[bit]
-                parent = np.searchsorted(nodes, child & np.uint64((1 << (8 * k + bit)) - 1))
-                split = np.bincount(parent, weighted, len(nodes))
-                self.own[k, bit] = nodes, (1 / (1 + np.exp(np.clip(split - block, -700, 700)))).astype(np.float32)
-                block = np.logaddexp(block, split) - np.log(2)
-            blocks.append((nodes, block))
-        return blocks
+            longer = None
+            for k in range(depth, -1, -1):
+                longer = self._weigh(k, bit, longer)
+        self.known = self.keys[depth]
+        self.scores = np.concatenate([np.empty(0), *(
+            self._log10(self.known[i:i + 65_536]) for i in range(0, len(self.known), 65_536))]).astype(np.float32)
+
+    def _weigh(self, k: int, bit: int, longer: tuple | None) -> tuple[np.ndarray, np.ndarray]:
+        """Weighted block probabilities of a bit in the contexts of k bytes.
+
+        Keeps each context's own share in them, unless it is among the longest.
+        """
+        keys, before = self.keys[k], self.before[k]
+        nodes = keys >> np.uint64(8 - bit)
+        first = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]])) if len(keys) else np.empty(0, int)
+        nodes = nodes[first]
+        total = np.diff(np.append(before[first], before[-1]))
+        upper = np.searchsorted(keys, (nodes << np.uint64(8 - bit)) | np.uint64(1 << (7 - bit)))
+        ones = total - (before[upper] - before[first])
+        block = _log_block(ones, total)
+        if longer is not None:
+            child, weighted = longer
+            parent = np.searchsorted(nodes, child & np.uint64((1 << (8 * k + bit)) - 1))
+            split = np.bincount(parent, weighted, len(nodes))
+            self.own[k, bit] = nodes, (1 / (1 + np.exp(np.clip(split - block, -700, 700)))).astype(np.float32)
+            block = np.logaddexp(block, split) - np.log(2)
+        return nodes, block
 
     def _log10(self, wanted: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte.  A context never seen leaves the
