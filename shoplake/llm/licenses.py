@@ -54,12 +54,13 @@ def notice_vectors(notices: dict[str, list[str]], least: float) -> tuple[list[tu
     rows, telling = [], set()
     for number, (name, terms) in enumerate(sentences):
         norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in terms.items()))
-        left = 1.0
-        for t, n in sorted(terms.items(), key=lambda x: (-x[1] * idf[x[0]], x[0])):
+        left_out = 0.0
+        # Short words go first: they are the common ones.
+        for t, n in sorted(terms.items(), key=lambda x: (len(x[0]), x[0])):
             rows.append((name, number, t, n * idf[t] / norm))
-            if left >= least**2:
+            left_out += (n * idf[t] / norm) ** 2
+            if left_out >= least**2:
                 telling.add(t)
-            left -= (n * idf[t] / norm) ** 2
     return rows, idf, rare, telling
 
 

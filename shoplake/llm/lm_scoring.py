@@ -68,8 +68,13 @@ def learn_tree(texts: DataFrame, depth: int = 5, max_grams: int = 3_000_000) ->
         found = stored(found.groupBy(F.col("number").bitwiseAND((1 << 8 * depth) - 1).alias("number"))
                        .agg(F.sum("n").alias("n")), "grams")
         depth -= 1
-    rows = found.toPandas()
-    return ContextTree(rows.number.to_numpy(np.int64).view(np.uint64), rows.n.to_numpy(np.int64), depth)
+    return ContextTree(*_arrays(found), depth)
+
+
+def _arrays(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bring counted numbers to the driver; callers bound how many there are."""
+    rows = found.select("number", "n").toArrow()
+    return rows["number"].to_numpy().view(np.uint64), rows["n"].to_numpy()
 
 
 def _words(part: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -99,10 +104,9 @@ def score_texts(documents: DataFrame, training: Column, common_words: int = 200_
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     room = total + 0.5 * (distinct + 1)
-    common = words.orderBy(F.desc("n"), "number").limit(common_words).toPandas()
-    numbers = common.number.to_numpy(np.int64).view(np.uint64)
+    numbers, n = _arrays(words.orderBy(F.desc("n"), "number").limit(common_words))
     order = np.argsort(numbers)
-    numbers, n = numbers[order], common.n.to_numpy(np.int64)[order]
+    numbers, n = numbers[order], n[order]
     logs = np.log10((n + 0.5) / room)
     end_score = float(np.log10((ends + 0.5) / room))
 
