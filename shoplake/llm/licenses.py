@@ -37,6 +37,8 @@ NOTICES = {
 }
 #: Names of files that license their directory and all below it.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.\w+)?$"
+#: Words that most English lines have; they are the first to be left out.
+FUNCTION_WORDS = {"a", "and", "any", "are", "for", "in", "into", "is", "of", "or", "that", "the", "this", "to", "with"}
 _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
@@ -55,8 +57,7 @@ def notice_vectors(notices: dict[str, list[str]], least: float) -> tuple[list[tu
     for number, (name, terms) in enumerate(sentences):
         norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in terms.items()))
         left_out = 0.0
-        # Short words go first: they are the common ones.
-        for t, n in sorted(terms.items(), key=lambda x: (len(x[0]), x[0])):
+        for t, n in sorted(terms.items(), key=lambda x: (x[0] not in FUNCTION_WORDS, len(x[0]), x[0])):
             rows.append((name, number, t, n * idf[t] / norm))
             left_out += (n * idf[t] / norm) ** 2
             if left_out >= least**2:

@@ -103,15 +103,14 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows_per_label: int = 20_00
     words and stems that at least ``min_documents`` toxic documents use, and use more often
     than others with a log-likelihood ratio of ``min_evidence`` or more.  Labels that are NULL or contradict each
     other for one document are not learnt from.  Without any toxic or any clean
-    example the model knows no words and returns the share of toxic labels.
+    example the model knows no words and accepts every text.
     """
     clear = (labels.where("doc_id is not null and toxic is not null")
              .groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
              .where("toxic = most").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")))
     totals = dict(clear.groupBy("toxic").count().collect())
     n_bad, n_good = totals.get(1, 0), totals.get(0, 0)
-    share = (n_bad + 0.5) / (n_bad + n_good + 1)
-    nothing = ToxicityModel({}, -40.0, math.log(math.expm1(-math.log1p(-share))))
+    nothing = ToxicityModel({}, -40.0, -40.0)
     if not n_bad or not n_good:
         return nothing
     halves = [clear.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id")
