@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def natural_order(col: str) -> list[Column]:
@@ -14,8 +14,8 @@ def natural_order(col: str) -> list[Column]:
     come first, by numeric value; then other text by code point; NULL last.
 
     One text key carries the whole rule: digits become '0', their length
-    without leading zeros (4 digits), then those digits -- so numbers of any
-    length up to 9,999 digits compare by value -- and other text becomes
+    without leading zeros (10 digits), then those digits -- so numbers of any
+    length compare by value -- and other text becomes
     '1' followed by the text.  Equal values with different spellings ('12',
     '012') are then ordered by their text.  A leading text key lets Spark's
     sort compare 8-byte prefixes instead of whole rows.
@@ -23,7 +23,7 @@ def natural_order(col: str) -> list[Column]:
     c = F.col(col)
     stripped = F.expr(f"TRIM(LEADING '0' FROM `{col}`)")
     key = (F.when(c.rlike(DIGITS),
-                  F.concat(F.lit("0"), F.lpad(F.length(stripped).cast("string"), 4, "0"),
+                  F.concat(F.lit("0"), F.lpad(F.length(stripped).cast("string"), 10, "0"),
                            stripped))
            .when(c.isNotNull(), F.concat(F.lit("1"), c)))
     return [key.asc_nulls_last(), c.asc_nulls_last()]

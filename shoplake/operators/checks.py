@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,6 +50,11 @@ def source_freshness(df: DataFrame, column: str, as_of: str,
     groups = group_by or []
     agg = df.groupBy(*groups).agg(F.max(column).alias("max_loaded_at"))
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    micros = (F.unix_micros(as_of_ts.cast("timestamp"))
-              - F.unix_micros(F.col("max_loaded_at").cast("timestamp")))
-    return agg.withColumn("age_seconds", F.floor(micros / F.lit(1_000_000)).cast("bigint"))
+    age = _wall_seconds(as_of_ts) - _wall_seconds(F.col("max_loaded_at").cast("timestamp_ntz"))
+    return agg.withColumn("age_seconds", F.floor(age).cast("bigint"))
+
+
+def _wall_seconds(t: Column) -> Column:
+    """Seconds since 1970 of a time without zone, whatever the session's zone."""
+    return (F.unix_date(t.cast("date")) * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+            + F.extract(F.lit("SECOND"), t))

@@ -71,7 +71,7 @@ LEFT JOIN {products} p ON i.product_id = p.product_id
 
 _ORDER_COND = {
     "cast": ("CASE WHEN i.order_id IS NULL THEN NULL "
-             "WHEN i.order_id RLIKE '^[+-]?[0-9]+$' THEN try_cast(i.order_id AS BIGINT) "
+             "WHEN i.order_id RLIKE '^[+-]?[0-9]+\\\\z' THEN try_cast(i.order_id AS BIGINT) "
              "ELSE CAST(raise_error(concat('not an integer key: ', i.order_id)) AS BIGINT) "
              "END = o.order_id"),
     "natural": "i.order_id = o.source_id",
