@@ -145,20 +145,21 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows_per_label: int = 20_00
                 rows.append((label, plain, hits))
             yield pd.DataFrame(rows, columns=["toxic", "plain", "hits"])
 
-    rows = bags.mapInPandas(bag, "toxic int, plain int, hits array<array<int>>").toPandas()
-    weight = np.where(rows.toxic == 1, n_bad / bad, n_good / good)
+    rows = bags.mapInPandas(bag, "toxic int, plain int, hits array<array<int>>").toArrow()
+    weight = np.where(rows["toxic"].to_numpy() == 1, n_bad / bad, n_good / good)
     w, bias, leak = _fit_noisy_or(rows, weight, len(number))
     return ToxicityModel({k: float(w[i]) for k, i in number.items()}, bias, leak)
 
 
-def _fit_noisy_or(rows: pd.DataFrame, weight: np.ndarray, n_words: int, steps: int = 500,
+def _fit_noisy_or(rows: pa.Table, weight: np.ndarray, n_words: int, steps: int = 500,
                   rate: float = 0.1, shrink: float = 1e-4) -> tuple[np.ndarray, float, float]:
     """Maximum likelihood of the bag labels by Adam on all rows at once."""
-    y, plain = rows.toxic.to_numpy(float), rows.plain.to_numpy(float)
-    sentences = [(i, s) for i, hits in enumerate(rows.hits) for s in hits]
-    bag = np.array([i for i, _ in sentences], np.int64)
-    word = np.array([k for _, s in sentences for k in s], np.int64)
-    sentence = np.repeat(np.arange(len(sentences)), [len(s) for _, s in sentences])
+    y, plain = (rows[c].to_numpy().astype(float) for c in ("toxic", "plain"))
+    bags = rows["hits"].combine_chunks()
+    sentences = bags.flatten()
+    bag = np.repeat(np.arange(len(bags), dtype=np.int32), bags.value_lengths().to_numpy())
+    word = sentences.flatten().to_numpy()
+    sentence = np.repeat(np.arange(len(sentences), dtype=np.int32), sentences.value_lengths().to_numpy())
     weight = weight / weight.sum()
     x = np.concatenate([np.full(n_words, 1.0), [-6.0, -3.0]])
     m, v = np.zeros_like(x), np.zeros_like(x)
