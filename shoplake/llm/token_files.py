@@ -43,14 +43,16 @@ MANIFEST = "manifest.json"
 
 
 class DocumentEncoder:
-    """Encodes texts with a tokenizer (its JSON text) that never joins text across white space.
+    """Encodes texts with a tokenizer (its JSON text) that never joins text across
+    white space, or a letter with a comma or full stop.
 
     Each distinct run of other characters is encoded once and remembered, up to
     ``remembered`` of them.  New runs are encoded many at a time, with a mark
     between them that the tokenizer turns into one id.
     """
 
-    RUN = re.compile(r"[^ \t\r\n]+")
+    #: A word before a comma or full stop is a run of its own.
+    RUN = re.compile(r"[^ \t\r\n,.]++(?<=[A-Za-z])(?=[,.])|[^ \t\r\n]+")
     MARK = "\x1e"
 
     def __init__(self, tokenizer: str, end_id: int, remembered: int = 800_000) -> None:
