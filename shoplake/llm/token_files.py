@@ -102,7 +102,7 @@ class FrameWriter:
 
     def __init__(self, out: pa.NativeFile, frame_bytes: int = 1 << 18) -> None:
         self.out, self.frame_bytes = out, frame_bytes
-        self.zstd = zstandard.ZstdCompressor(level=3)
+        self.zstd = zstandard.ZstdCompressor(level=1)
         self.pending, self.size, self.table = [], 0, []
         self.ids, self.counts = [], []
 
