@@ -50,11 +50,11 @@ def source_freshness(df: DataFrame, column: str, as_of: str,
     groups = group_by or []
     agg = df.groupBy(*groups).agg(F.max(column).alias("max_loaded_at"))
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    age = _wall_seconds(as_of_ts) - _wall_seconds(F.col("max_loaded_at").cast("timestamp_ntz"))
+    age = wall_seconds(as_of_ts) - wall_seconds(F.col("max_loaded_at").cast("timestamp_ntz"))
     return agg.withColumn("age_seconds", F.floor(age).cast("bigint"))
 
 
-def _wall_seconds(t: Column) -> Column:
+def wall_seconds(t: Column) -> Column:
     """Seconds since 1970 of a time without zone, whatever the session's zone."""
     return (F.unix_date(t.cast("date")) * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
             + F.extract(F.lit("SECOND"), t))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import landing, mart_maintenance, reports
+from shoplake.plans import analytics, landing, mart_maintenance, reports
 from shoplake.plans.models import MODELS, REFRESH_ORDER
 from shoplake.plans.warehouse import Warehouse, run_in_dependency_order
 from shoplake.session import new_run_dir
@@ -226,6 +226,35 @@ def source_freshness(spark, data_dir, as_of: str = "2025-01-15 00:00:00"):
     return reports.freshness_report(RawExports(spark, data_dir), as_of)
 
 
+# -- business reports ------------------------------------------------------------------
+
+def mart_sales_report(spark, data_dir):
+    """Sales, supply cost and margin of export 1 by month, store and product type."""
+    return analytics.sales_report(full_refresh(spark, data_dir).mart("natural"))
+
+
+def order_amount_reconciliation(spark, data_dir):
+    """Staged orders of export 1 whose amounts do not add up."""
+    wh = full_refresh(spark, data_dir)
+    return analytics.unbalanced_orders(wh.table("orders"), wh.table("items"), wh.table("products"))
+
+
+def post_latest_order(spark, data_dir, load_id: int = 1):
+    """Each post of an export with its author's latest order up to that moment."""
+    raw = RawExports(spark, data_dir)
+    return analytics.posts_with_latest_order(raw.export("raw_tweets", load_id),
+                                             raw.export("raw_orders", load_id))
+
+
+def product_history(spark, data_dir):
+    """All product versions, stored and extended export by export."""
+    raw = RawExports(spark, data_dir)
+    history = analytics.ProductHistory(TableStore(spark, new_run_dir(spark, "product-history")))
+    for load_id in raw.load_ids(("raw_products",)):
+        history.apply(raw.export("raw_products", load_id), load_id)
+    return history.read()
+
+
 # -- table layout and schema changes ------------------------------------------------
 
 def clustered_staging_write(spark, data_dir):
