@@ -176,6 +176,21 @@ def warehouse_rerun_same_export(spark, data_dir):
     return wh.state_report()
 
 
+def warehouse_shared_publish(spark, data_dir):
+    """Rows that another session finds under each shared name, after export 1 and again
+    after export 2, through which the mart view stays as it was defined."""
+    raw, wh, found = RawExports(spark, data_dir), new_warehouse(spark), []
+    for load_id in (1, 2):
+        wh.refresh(raw, load_id, full=load_id == 1)
+        wh.share_tables()
+        if load_id == 1:
+            wh.share_mart()
+        reader = spark.newSession()
+        found += [(load_id, name, reader.table(f"`default`.{name}" if name == "flat_items" else name).count())
+                  for name in (*(f"staging.{t}" for t in REFRESH_ORDER), "flat_items")]
+    return spark.createDataFrame(found, "load_id INT, relation STRING, n_rows BIGINT")
+
+
 # -- reports -----------------------------------------------------------------------
 
 def staging_key_checks(spark, data_dir):

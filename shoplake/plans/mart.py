@@ -58,7 +58,7 @@ def flat_items(items: DataFrame, orders: DataFrame, customers: DataFrame,
 # The same mart as a SQL view over the published staging views, so it
 # follows them as they are re-pointed at new versions.
 FLAT_ITEMS_VIEW = """
-CREATE OR REPLACE TEMP VIEW {mart} AS
+CREATE OR REPLACE {kind} {mart} AS
 SELECT i.item_id, p.name AS product_name, p.type, p.price, p.description,
        o.order_id, o.ordered_at, c.first_name, s.store_id, s.store_name,
        s.opened_at, s.tax_rate, u.supply_id, u.cost, u.perishable
@@ -79,7 +79,9 @@ _ORDER_COND = {
 
 
 def create_mart_view(spark: SparkSession, view_names: dict[str, str],
-                     mart: str = "flat_items", order_join: str = "cast") -> None:
-    """Publish the mart as a view over the named staging views."""
-    spark.sql(FLAT_ITEMS_VIEW.format(mart=mart, order_cond=_ORDER_COND[order_join],
+                     mart: str = "flat_items", order_join: str = "cast", lasting: bool = False) -> None:
+    """Publish the mart as a view over the named staging views: for this session, or
+    in the catalog (``lasting``), where the staging views must be as well."""
+    kind = "VIEW" if lasting else "TEMP VIEW"
+    spark.sql(FLAT_ITEMS_VIEW.format(kind=kind, mart=mart, order_cond=_ORDER_COND[order_join],
                                      **view_names))

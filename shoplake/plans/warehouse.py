@@ -221,6 +221,22 @@ class Warehouse:
             names[name] = view
         create_mart_view(self.spark, names, mart=mart, order_join=order_join)
 
+    def share_tables(self, schema: str = "staging") -> None:
+        """Publish the staging tables as catalog views that other sessions can query,
+        or point those at the current versions.  A shared mart follows them."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        for name in REFRESH_ORDER:
+            model = MODELS[name]
+            hidden = set(model.columns) - set(model.output)
+            columns = [c for c in self.table(name).columns if c not in hidden]
+            self.store.create_view(name, f"{schema}.{name}", columns)
+
+    def share_mart(self, mart: str = "`default`.flat_items", schema: str = "staging",
+                   order_join: str = "cast") -> None:
+        """Publish the mart as a catalog view over the shared staging tables."""
+        create_mart_view(self.spark, {n: f"{schema}.{n}" for n in REFRESH_ORDER}, mart=mart,
+                         order_join=order_join, lasting=True)
+
     def state_report(self) -> DataFrame:
         """One row per staging table: stored row count and high-water mark,
         from table metadata (row counts are taken while writing)."""

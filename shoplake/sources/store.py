@@ -44,20 +44,15 @@ class Fs:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
-    def qualify(self, path: str) -> str:
+    def files(self, path: str) -> list[tuple[str, int, int]]:
+        """(name, length, modification millis) of the files directly in ``path``."""
         fs, p = self._p(path)
-        return str(fs.makeQualified(p))
+        return [(s.getPath().getName(), int(s.getLen()), int(s.getModificationTime()))
+                for s in fs.listStatus(p) if s.isFile()]
 
-    def empty_files(self, path: str) -> list[tuple[str, int]]:
-        """(qualified path, modification millis) of zero-length files under
-        ``path``, recursively: file metadata only, no contents."""
+    def qualify(self, path: str) -> str:
         fs, p = self._p(path)
-        out, it = [], fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            if st.getLen() == 0:
-                out.append((str(st.getPath()), int(st.getModificationTime())))
-        return out
+        return str(fs.makeQualified(p))
 
     def read_text(self, path: str) -> str:
         fs, p = self._p(path)
@@ -221,3 +216,17 @@ class TableStore:
     def register_view(self, name: str, view: str | None = None) -> None:
         """(Re)point a session view at the table's current version."""
         self.read(name).createOrReplaceTempView(view or name)
+
+    def create_view(self, name: str, relation: str, columns: list[str] | None = None) -> None:
+        """(Re)point the catalog view ``relation`` at the table's current version.
+
+        It outlives the session where the catalog does.  Columns that a data folder
+        lacks read NULL."""
+        version = self.current(name)
+        parts = []
+        for folder in version.data:
+            held = self.spark.read.parquet(folder).columns
+            parts.append("SELECT " + ", ".join(
+                f"`{c}`" if c in held else f"CAST(NULL AS {t}) AS `{c}`"
+                for c, t in version.columns if columns is None or c in columns) + f" FROM parquet.`{folder}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS " + " UNION ALL ".join(parts))

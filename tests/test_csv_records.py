@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from shoplake.plans.landing import Landing
+from shoplake.plans.landing import Landing, StoredLanding
 
 T = dt.datetime(2024, 1, 1, 9, 0)
 
@@ -79,7 +79,6 @@ def test_quarantine_lists_every_typed_entity(spark):
 
 
 def test_landing_folders_read_from_storage(spark, tmp_path):
-    from shoplake.sources.landing import read_landing_root
     root = tmp_path / "landing"
     (root / "d1" / "sub").mkdir(parents=True)
     (root / "d1" / "raw_a.csv").write_text('id,name\n1,"x\ny"\n2,z\n')
@@ -87,12 +86,11 @@ def test_landing_folders_read_from_storage(spark, tmp_path):
     (root / "d1" / "sub" / "raw_c.csv").write_text("id\n1\n")
     (root / "d2").mkdir()
     (root / "d2" / "raw_a.csv").write_text("id,name\n")
-    files = read_landing_root(spark, str(root))
-    assert sorted((r.folder, r.file_name, r.body) for r in files.collect()) == [
-        ("d1", "raw_a.csv", 'id,name\n1,"x\ny"\n2,z\n'), ("d1", "raw_b.csv", ""),
-        ("d1", "sub/raw_c.csv", "id\n1\n"), ("d2", "raw_a.csv", "id,name\n")]
+    land = StoredLanding(spark, str(root), ["d1", "d2"])
+    assert sorted((r.folder, r.file_name, r.header, r.fields) for r in land.parsed.collect()) == [
+        ("d1", "raw_a.csv", ["id", "name"], ["1", "x\ny"]), ("d1", "raw_a.csv", ["id", "name"], ["2", "z"])]
     report = sorted((r.folder, r.file_name, r.outcome, r.n_rows)
-                    for r in Landing(files).report().collect())
+                    for r in land.report().collect())
     assert report == [("d1", "raw_a.csv", "loaded", 2), ("d1", "raw_b.csv", "empty", 0),
                       ("d2", "raw_a.csv", "header_only", 0)]
 

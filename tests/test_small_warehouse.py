@@ -147,3 +147,14 @@ def test_non_integer_order_reference_fails_cast_join_only(spark, tmp_path):
     with pytest.raises(Exception, match="not an integer key"):
         spark.table("flat_items").collect()
     assert len(wh.mart("natural").collect()) == 6
+
+
+def test_other_sessions_see_shared_tables_and_mart(spark, tmp_path):
+    write_exports(str(tmp_path), ("raw_customers", _set(0, 1, "Ada King")))
+    for _ in range(2):
+        got = {(r.load_id, r.relation): r.n_rows for r in
+               jobs.warehouse_shared_publish(spark, str(tmp_path)).collect()}
+        assert got[1, "flat_items"] == 6 and got[2, "flat_items"] == 3
+        assert got[1, "staging.supplies"] == 3 and got[2, "staging.supplies"] == 4
+        assert got[2, "staging.tweets"] == 2 and len(got) == 16
+    assert spark.newSession().table("staging.tweets").columns == ["tweet_id", "tweeted_at", "content"]
