@@ -16,13 +16,20 @@ works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def plain_path(uri: str) -> str:
+    """A file's path without URL escapes; local ones start with file:/ or file:///."""
+    return re.sub("^file:/+", "file:/", unquote(uri))
+
+
 class Fs:
     """Minimal Hadoop FileSystem wrapper for small metadata files."""
 
@@ -193,6 +200,27 @@ class TableStore:
             merged["n_rows"] = rows
         return self.commit(name, cur.data + [data], cur.columns, merged)
 
+    def replace_rows(self, name: str, key: str, gone: DataFrame, fresh: DataFrame) -> Version:
+        """Put ``fresh`` in the place of the rows whose ``key`` is in ``gone``.
+
+        Only files that hold such a row are written again; the new version lists the
+        others as they are.
+        """
+        cur = self.current(name)
+        held = self.read(name, cur)
+        files = set(map(plain_path, held.inputFiles()))
+        # File names only, and only of files with a row to replace.
+        touched = {plain_path(r[0]) for r in held.select(key, F.col("_metadata.file_path").alias("__file"))
+                   .join(gone, key, "left_semi").select("__file").distinct().collect()}
+        if not touched <= files:
+            raise RuntimeError(f"files of {name!r} changed while it was read")
+        if touched:
+            old = self.read(name, Version(cur.number, sorted(touched), cur.columns))
+            fresh = old.join(gone, key, "left_anti").select(*held.columns).unionByName(fresh)
+        data, _ = self.write_data(name, fresh, [key])
+        props = {k: v for k, v in cur.props.items() if k != "n_rows"}
+        return self.commit(name, [*sorted(files - touched), data], cur.columns, props)
+
     def recluster(self, name: str, cluster_by: list[str]) -> Version:
         """Rewrite the current rows range-separated and sorted by
         ``cluster_by``, keeping columns and properties."""
