@@ -5,10 +5,13 @@ one representative.  Representatives that agree in a whole band of signature
 minima are candidates; a candidate pair is a link only if the signatures allow
 it and the full sets confirm it.  Linked documents form components.
 
-A bucket never produces all its pairs.  In each turn a few of its documents stand
-for the rest, and every other one meets those of another component.  Confirmed
+A bucket does not produce all its pairs at once.  In each turn a few of its documents
+stand for the rest, and every other one meets those of another component.  Confirmed
 links merge components, which closes buckets.  Turns, each with other documents to
-meet, go on until one finds no link.
+meet, go on while they find links in number.  That leaves buckets of documents that are
+somewhat alike, such as pages from one template, and links between them that no turn
+has met.  There, small buckets compare all their pairs, and the documents of large
+ones meet again by their rarest shingles, one of which any two alike sets share.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
@@ -117,6 +120,19 @@ class MinHasher:
 
         return with_texts_read(documents, "text", "signature binary", read)
 
+    def partners(self, n: Column, place: Column) -> tuple[Column, Column]:
+        """The fewest and the most shingles of a set that is alike to one of ``n`` and
+        has the first shingle in common with it at ``place`` (from 1) of the latter."""
+        most = F.floor((100 + self.percent) * (n - place + 1) / self.percent) - n
+        return F.ceil(self.percent * n / 100), most
+
+    def shingled(self, documents: DataFrame) -> DataFrame:
+        def read(texts: list[str | None]) -> list[list]:
+            known = WordHashes()
+            return [[self.shingles(t, known).view(np.int64) for t in texts]]
+
+        return with_texts_read(documents, "text", "shingles array<long>", read).drop("text")
+
     def confirmed(self, pairs: DataFrame, signed: DataFrame) -> DataFrame:
         """The pairs (a, b) whose signatures agree well enough and whose sets are alike."""
         n = self.bands * self.rows
@@ -168,12 +184,19 @@ def near_duplicate_components(documents: DataFrame, hasher: MinHasher = MinHashe
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         links = stored(hasher.confirmed(pairs, signed), "confirmed")
-        if links.isEmpty():
-            break
-        confirmed.append(links.select("a", "b"))
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        members = _merged(open_.select(*members.columns), links)
+        n_links = links.count()
+        if n_links:
+            confirmed.append(links.select("a", "b"))
+            members = _merged(open_.select(*members.columns), links)
+        # What turns with few links would still find, the last step finds as well.
+        if 100 * n_links <= pairs.count():
+            break
         turn += 1
+    rest = stored(_remaining(members, signed, hasher).join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = stored(hasher.confirmed(rest, signed), "confirmed")
+    if not links.isEmpty():
+        confirmed.append(links)
     groups = connected_components(reduce(DataFrame.union, confirmed)) if confirmed else None
 
     found = profiles.join(first.select("set_key", F.col("doc_id").alias("node")), "set_key", "left")
@@ -214,6 +237,53 @@ def _meetings(members: DataFrame) -> DataFrame:
                       F.greatest("component", "hub.component").alias("high")).distinct()
 
 
+def _remaining(members: DataFrame, signed: DataFrame, hasher: MinHasher, few: int = 16) -> DataFrame:
+    """All pairs (a, b) of different components that may be alike and share a bucket.
+
+    Buckets of up to ``few`` documents give every such pair.
+    """
+    sizes = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                           F.max("component").alias("high"))
+             .where("low <> high").select("bucket", "size"))
+    open_ = stored(members.join(sizes, "bucket").select("bucket", "size", "node", "component"), "open-buckets")
+    small = open_.where(F.col("size") <= few).drop("size")
+    apart = F.col("component") != F.col("component_")
+    near = small.join(small.toDF("bucket", "node_", "component_"), "bucket").where(apart & (F.col("node") < F.col("node_")))
+    large = open_.where(F.col("size") > few).select("node", "component").distinct()
+    return (near.select("node", "node_").union(_rare_meetings(large, signed, hasher))
+            .select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).distinct())
+
+
+def _rare_meetings(nodes: DataFrame, signed: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Pairs (node, node_) of ``nodes`` (node, component) that can be alike by their rarest shingles.
+
+    Each set is ordered from its rarest shingle on.  Where two sets first have one in
+    common, enough must follow in both, which limits how far back it stands and how
+    much their sizes differ.  Sets meet by shingle and classes of size, so that a
+    shingle that all have brings together only those it can be the first for.
+    """
+    texts = signed.select(F.col("doc_id").alias("node"), "text").join(nodes.hint("merge"), "node")
+    sets = stored(hasher.shingled(texts).withColumn("set", F.xxhash64("shingles")), "shingles")
+    every = sets.select("node", "component", "set", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = every.groupBy("shingle").agg(F.count("*").alias("spread")).where("spread > 1")
+    own = Window.partitionBy("node", "set")
+    # Shingles that no other set has come first; they only take up places.
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("spread", "shingle"))
+    fewest, most = hasher.partners(F.col("n"), F.col("place"))
+    size_class = lambda n: F.floor(F.log(n.cast("double")) / F.log(F.lit(1.05)))
+    placed = (every.join(common, "shingle").withColumn("place", place)
+              .withColumn("fewest", fewest).withColumn("most", most).where("fewest <= most")
+              .select("shingle", "node", "component", "n", "most", size_class(F.col("n")).alias("class"),
+                      F.explode(F.sequence(size_class(F.col("fewest")), size_class(F.col("most")))).alias("other")))
+    placed = stored(placed, "rare-shingles")
+    smaller = placed.where("class <= other").withColumnsRenamed({"class": "low", "other": "high"})
+    larger = placed.where("other <= class").withColumnsRenamed({"other": "low", "class": "high"})
+    larger = larger.withColumnsRenamed({c: f"{c}_" for c in ("node", "component", "n", "most")})
+    return (smaller.join(larger, ["shingle", "low", "high"])
+            .where("component <> component_ and n <= most_ and n_ <= most and (low < high or node < node_)")
+            .select("node", "node_"))
+
+
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members after each component has joined the smallest one it has a link to."""
     joins = links.groupBy("high").agg(F.min("low").alias("low"))

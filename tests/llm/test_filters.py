@@ -104,3 +104,26 @@ def test_near_duplicates_match_all_pairs(spark):
     kept = without_near_duplicates(docs.withColumn("node", F.lit("mine")), hasher)
     assert {r.doc_id for r in kept.collect()} == set(low) and kept.columns == ["doc_id", "text", "node"]
     assert near_duplicate_components(docs.limit(0), hasher).count() == 0
+
+
+def test_near_duplicates_within_a_template_family(spark):
+    # Pages share most of a template; a few have a near copy, which shares some words of their own.
+    rng = random.Random(11)
+    template, fresh = [f"t{i}" for i in range(250)], iter(range(10**6))
+    own = lambda n: [f"u{next(fresh)}" for _ in range(n)]
+    pages, twins = [], []
+    for i in range(900):
+        part = own(44)
+        pages.append(template + part)
+        if i % 150 == 0:
+            twins.append((i, 900 + len(twins)))
+    pages += [template + pages[i][250:262] + own(32) for i, _ in twins]
+    place = list(range(len(pages)))
+    rng.shuffle(place)
+    docs = spark.createDataFrame([(place[i], " ".join(p)) for i, p in enumerate(pages)], DOCS)
+    hasher, known = MinHasher(words=4), WordHashes()
+    sets = [hasher.shingles(" ".join(p), known) for p in pages]
+    assert all(hasher.alike(sets[a], sets[b]) for a, b in twins) and not hasher.alike(sets[1], sets[2])
+    got = {r.doc_id: r.component_id for r in near_duplicate_components(docs, hasher).collect()}
+    expected = {i: i for i in place} | {max(place[a], place[b]): min(place[a], place[b]) for a, b in twins}
+    assert got == expected
