@@ -1,8 +1,9 @@
 """Secrets in documents, told apart by who else has them.
 
 Patterns find assignments, access keys and long hexadecimal strings.  Any other
-key-like string is a candidate as well.  A key that several owners share is an
+key-like string is a candidate as well.  A value that several owners share is an
 example from some manual; one that only a single owner's documents hold looks live.
+Values are compared without the names they are assigned to.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 #: A whole run of key characters, 16 or more, with a digit and a letter among them.
-KEY_LIKE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
-            r"[A-Za-z0-9+/_=-]{16,}+")
+#: Equals signs may only end it; a run before one and a value is a name.
+KEY_LIKE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
+            r"[A-Za-z0-9+/_-]{16,}+=*+(?![A-Za-z0-9+/_-])")
 #: In the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "live")
 
@@ -56,26 +58,42 @@ def listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def credentials(found: Column) -> Column:
+    """The values of matches as key (a hash), start, kind and end, each place once.
+
+    A value ends where its match does.  Equals signs before it and full stops after
+    it belong to the text around.
+    """
+    def credential(m: Column) -> Column:
+        value = F.regexp_replace(m["value"], "^=+(?=[^=])", "")
+        bare = F.regexp_replace(value, r"(?<=[^.])\.+$", "")
+        start = m["end"] - F.length(value)
+        return F.struct(F.sha2(bare.cast("binary"), 256).alias("key"), start.alias("start"),
+                        F.lit(KINDS.index("live")).alias("kind"), (start + F.length(bare)).alias("end"))
+
+    return F.array_distinct(F.transform(found, credential))
+
+
 def find_secrets(documents: DataFrame, owner: Column, repository: Column) -> DataFrame:
     """Secrets of ``documents`` (doc_id, text), with who else has them.
 
-    Returns doc_id; ``base``, the spans found by pattern; ``live``, key-like
-    strings that occur in the documents of one ``owner`` only; and ``n_shared``,
-    how many others the document has.  ``repositories`` is the largest number of
-    repositories that hold one of its key-like strings.  A NULL text counts as
-    empty; a NULL owner is an owner like any other.  One row per input row.
+    Returns doc_id; ``base``, the spans found by pattern; ``live``, the values of
+    these and key-like strings that occur in the documents of one ``owner`` only;
+    ``shared``, those that others have too; and ``n_shared``, how many these are.
+    ``repositories`` is the largest number of repositories that hold one of its
+    values.  A NULL text counts as empty; a NULL owner is an owner like any other.
+    One row per input row.
     """
     text = F.coalesce("text", F.lit(""))
     spans = lambda m: F.transform(m, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"),
                                                         s["end"].alias("end")))
     keys = F.filter(matches(text, KEY_LIKE, "live"), lambda m: F.size(F.array_distinct(F.split(m["value"], ""))) > 8)
-    found = stored(documents.select(
+    found = documents.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("version"), owner.alias("owner"), repository.alias("repository"),
-        spans(F.concat(matches(text, ASSIGNMENT, "assign", 2, 6), matches(text, ACCESS_KEY, "access"),
-                       matches(text, HEXADECIMAL, "hex"))).alias("base"),
-        F.transform(keys, lambda m: F.struct(
-            F.sha2(m["value"].cast("binary"), 256).alias("key"), m["start"].alias("start"), m["kind"].alias("kind"),
-            m["end"].alias("end"))).alias("keys")), "secrets")
+        F.concat(matches(text, ASSIGNMENT, "assign", 2, 6), matches(text, ACCESS_KEY, "access"),
+                 matches(text, HEXADECIMAL, "hex")).alias("matched"), keys.alias("keys"))
+    found = stored(found.select("doc_id", "version", "owner", "repository", spans(F.col("matched")).alias("base"),
+                                credentials(F.concat("matched", "keys")).alias("keys")), "secrets")
     held = found.select("doc_id", "version", "owner", "repository", F.explode("keys").alias("held")) \
         .select("doc_id", "version", "owner", "repository", "held.*")
     # Copies within a repository count once, before anything meets by key.
@@ -84,11 +102,12 @@ def find_secrets(documents: DataFrame, owner: Column, repository: Column) -> Dat
               .groupBy("key").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     judged = (held.join(spread, "key").groupBy("doc_id", "version").agg(
         F.collect_set(F.when(F.col("owners") == 1, F.struct("start", "kind", "end"))).alias("live"),
-        F.count_distinct(F.when(F.col("owners") > 1, F.col("start"))).alias("n_shared"),
+        F.collect_set(F.when(F.col("owners") > 1, F.struct("start", "kind", "end"))).alias("shared"),
         F.max("repositories").alias("repositories")).withColumnsRenamed({"doc_id": "id", "version": "of"}))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     return (found.join(judged, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
-            .select("doc_id", "base", F.coalesce("live", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("live"),
-                    F.coalesce("n_shared", F.lit(0)).alias("n_shared"),
+            .select("doc_id", "base", F.coalesce("live", none).alias("live"), F.coalesce("shared", none).alias("shared"),
+                    F.coalesce(F.size("shared"), F.lit(0)).cast("long").alias("n_shared"),
                     F.coalesce("repositories", F.lit(0)).alias("repositories")))
 
 
