@@ -33,7 +33,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents thinned towards the target weights of forms, languages and sources."""
+    """Documents mixed to the target weights of forms, languages and sources; some come twice."""
     return reweighted(docs)
 
 

@@ -150,14 +150,17 @@ def corpus_tree(documents: DataFrame) -> dict[str, Column]:
             "lang": F.col("lang"), "source": F.col("source")}
 
 
+def corpus_mix(documents: DataFrame) -> DataFrame:
+    """Half as many tokens as ``documents`` have, by form weights and flattened source sizes."""
+    return mix(documents, corpus_tree(documents), 0.5, {"form": FORM_WEIGHTS})
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Half as many tokens as the corpus has, by form weights and flattened source sizes."""
-    documents = read_table(spark, folder, "documents")
-    mixed = mix(documents, corpus_tree(documents), 0.5, {"form": FORM_WEIGHTS})
+    """The mix of all documents, with the epoch and size of each."""
+    mixed = corpus_mix(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "epoch", "lang", "source", word_count(F.col("text")).alias("n_tokens"))
 
 
-def reweighted(documents: DataFrame, total_share: float = 0.9) -> DataFrame:
-    """Documents thinned towards the target weights, each at most once, columns unchanged."""
-    return mix(documents, corpus_tree(documents), total_share, {"form": FORM_WEIGHTS},
-               max_epochs=1).select(*documents.columns)
+def reweighted(documents: DataFrame) -> DataFrame:
+    """The mix with columns unchanged; a document comes once for each of its epochs."""
+    return corpus_mix(documents).select(*documents.columns)
