@@ -2,7 +2,7 @@
 
 Each vector is brought to length one and hashed by quantised random projections
 (p-stable hashing for Euclidean distance) into one bucket of each table.  Vectors that
-share a bucket are compared: first by the signs of 64 other projections, which takes 8
+share a bucket are compared: first by the signs of 128 other projections, which takes 16
 bytes a vector, then exactly, with the vectors of only those that may have a link.
 
 Equal vectors count as one with a weight.  Large buckets are cut into a grid of cells,
@@ -40,12 +40,13 @@ class VectorHasher:
     tables: int = 17
     projections: int = 8
     width: float = 2.0
-    #: Signs of 64 that may differ: five standard deviations over the mean at ``least``.
-    apart: int = 21
+    #: Signs of 128 that may differ: five standard deviations over the mean at ``least``.
+    #: Unrelated vectors differ in so few once in ten million pairs.
+    apart: int = 34
 
     def factors(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         # Row by row, so that a component has the same factors in longer vectors.
-        draw = np.random.default_rng(4_711).standard_normal((size, self.tables * self.projections + 64))
+        draw = np.random.default_rng(4_711).standard_normal((size, self.tables * self.projections + 128))
         return np.split(draw, [self.tables * self.projections], axis=1)
 
     @cached_property
@@ -53,7 +54,7 @@ class VectorHasher:
         return np.random.default_rng(17).uniform(0, self.width, self.tables * self.projections)
 
     def codes(self, unit: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bucket keys, a column per table, and the signs as one number per vector."""
+        """Bucket keys, a column per table, and the signs as two numbers per vector."""
         steps, signs = self.factors(unit.shape[1])
         cells = np.floor((unit @ steps + self.shifts) / self.width).astype(np.int64).view(np.uint64)
         # Keys start far apart, so that small cell numbers cannot make two tables' keys equal.
@@ -63,7 +64,7 @@ class VectorHasher:
             key = (key ^ cell) * np.uint64(0xD6E8FEB86659FD93)
             key ^= key >> np.uint64(32)
         bits = np.packbits(unit @ signs > 0, axis=1)
-        return key.view(np.int64), np.ascontiguousarray(bits).view(np.int64)[:, 0]
+        return key.view(np.int64), np.ascontiguousarray(bits).view(np.int64)
 
     def hashed(self, vectors: DataFrame) -> DataFrame:
         """vec_id, same (equal for equal vectors of a label), signs and buckets.
@@ -81,13 +82,13 @@ class VectorHasher:
                 # Without the zeros at the end, of which a batch may add some.
                 same = [xxhash.xxh3_128_digest(v.tobytes().rstrip(b"\0"), int(k) % (1 << 64)) if u else None
                         for v, k, u in zip(matrix + 0.0, label, usable)]
-                keys = [k if u else None for k, u in zip(buckets, usable)]
+                keys, marks = ([k if u else None for k, u in zip(column, usable)] for column in (buckets, signs))
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("vec_id"), pa.array(same, pa.binary()), pa.array(signs, mask=~usable),
+                    [b.column("vec_id"), pa.array(same, pa.binary()), pa.array(marks, pa.list_(pa.int64())),
                      pa.array(keys, pa.list_(pa.int64()))], ["vec_id", "same", "signs", "buckets"])
 
         return (vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding")
-                .mapInArrow(read, "vec_id long, same binary, signs long, buckets array<long>"))
+                .mapInArrow(read, "vec_id long, same binary, signs array<long>, buckets array<long>"))
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -130,9 +131,9 @@ def _with_company(members: DataFrame, hasher: VectorHasher, per_part: int) -> Da
         for group in groups(batches, "bucket", "cell"):
             if len(group) == 1:
                 continue
-            signs = group["signs"].to_numpy().view(np.uint64)
+            signs = np.stack(group["signs"].to_numpy()).view(np.uint64).T
             a, b = _two_sides(group)
-            near = np.bitwise_count(signs[a, None] ^ signs[b]) <= hasher.apart
+            near = sum(np.bitwise_count(s[a, None] ^ s[b]) for s in signs) <= hasher.apart
             if a is b:
                 np.fill_diagonal(near, False)
             found = np.union1d(a[near.any(axis=1)], b[near.any(axis=0)])
