@@ -9,6 +9,8 @@ own block probability and the product of those of the contexts one byte longer.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 
@@ -16,19 +18,20 @@ def grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of the texts with the ``depth`` bytes before it, as one number.
 
     A text is preceded by zero bytes and followed by one, its end.  Returns the
-    numbers, the byte itself lowest, and where each text's numbers start.
+    numbers, the byte itself lowest, and how many each text has.
     """
     pad = bytes(depth)
     joined = np.frombuffer(b"".join(pad + t + b"\0" for t in texts), np.uint8)
-    starts = np.cumsum([0, *(len(t) + depth + 1 for t in texts)])
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
+    starts = np.cumsum(sizes + depth) - sizes - depth
     found = np.zeros(len(joined), np.uint64)
     found[:] = joined
     for i in range(1, depth + 1):
         found[i:] |= joined[:-i].astype(np.uint64) << np.uint64(8 * i)
     inside = np.ones(len(joined), bool)
     for i in range(depth):
-        inside[starts[:-1] + i] = False
-    return found[inside], starts[:-1] - depth * np.arange(len(texts))
+        inside[starts + i] = False
+    return found[inside], sizes
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -49,26 +52,32 @@ def _log_block(ones: np.ndarray, total: np.ndarray, at_once: int = 65_536) -> np
 
 
 class ContextTree:
-    """A tree built from the counts of all grams of the training text."""
+    """Contexts of ``depth`` down to ``least`` bytes, weighed by the counts of all grams of
+    the training text that have them.
+
+    ``longer`` gives, for each bit of a byte, contexts a byte longer than ``depth`` that
+    another tree holds: their nodes here and their weighted block probabilities.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int) -> None:
-        self.depth = depth
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int, least: int = 0,
+                 longer: list[tuple[np.ndarray, np.ndarray]] | None = None) -> None:
+        self.depth, self.least = depth, least
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order].astype(np.int64)
         self.keys, self.before, self.own = {}, {}, {}
-        for k in range(depth, -1, -1):
+        for k in range(depth, least - 1, -1):
             self.keys[k], self.before[k] = keys, np.concatenate([[0], np.cumsum(counts)])
-            if k:
+            if k > least:
                 short = keys & np.uint64((1 << 8 * k) - 1)
                 keys, place = np.unique(short, return_inverse=True)
                 counts = np.bincount(place, counts).astype(np.int64)
+        #: For each bit, the nodes of the shortest contexts and their weighted block probabilities.
+        self.weighted = []
         for bit in range(8):
-            longer = None
-            for k in range(depth, -1, -1):
-                longer = self._weigh(k, bit, longer)
-        self.known = self.keys[depth]
-        self.scores = np.concatenate([np.empty(0), *(
-            self._log10(self.known[i:i + 65_536]) for i in range(0, len(self.known), 65_536))]).astype(np.float32)
+            found = longer[bit] if longer else None
+            for k in range(depth, least - 1, -1):
+                found = self._weigh(k, bit, found)
+            self.weighted.append(found)
 
     def _weigh(self, k: int, bit: int, longer: tuple | None) -> tuple[np.ndarray, np.ndarray]:
         """Weighted block probabilities of a bit in the contexts of k bytes.
@@ -85,61 +94,84 @@ class ContextTree:
         block = _log_block(ones, total)
         if longer is not None:
             child, weighted = longer
-            parent = np.searchsorted(nodes, child & np.uint64((1 << (8 * k + bit)) - 1))
+            parent = np.searchsorted(nodes, parent_nodes(child, k, bit))
             split = np.bincount(parent, weighted, len(nodes))
-            self.own[k, bit] = nodes, (1 / (1 + np.exp(np.clip(split - block, -700, 700)))).astype(np.float32)
+            self.own[k, bit] = nodes, 1 / (1 + np.exp(np.clip(split - block, -700, 700)))
             block = np.logaddexp(block, split) - np.log(2)
         return nodes, block
 
-    def _log10(self, wanted: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte.  A context never seen leaves the
-        word to the longest one that was."""
-        total = np.zeros(len(wanted))
+    def chances(self, wanted: np.ndarray, longer: np.ndarray | None = None) -> np.ndarray:
+        """The chance that each bit of the grams' last byte is 1, a row per bit.
+
+        ``longer`` has the chances by longer contexts, if another tree holds them.  A
+        context never seen leaves the word to the longest one that was; where none was,
+        the chance is NaN.
+        """
+        found = np.full((8, len(wanted)), np.nan) if longer is None else longer.copy()
         for bit in range(8):
-            chance = np.full(len(wanted), np.nan)
-            for k in range(self.depth, -1, -1):
+            for k in range(self.depth, self.least - 1, -1):
                 keys, before = self.keys[k], self.before[k]
                 node = (wanted & np.uint64((1 << 8 * (k + 1)) - 1)) >> np.uint64(8 - bit)
                 low = node << np.uint64(8 - bit)
                 a, b, c = (before[np.searchsorted(keys, low + np.uint64(x))]
                            for x in (0, 1 << (7 - bit), 1 << (8 - bit)))
                 here = (c - b + 0.5) / (c - a + 1)
-                if k < self.depth:
+                if (k, bit) in self.own:
                     nodes, own = self.own[k, bit]
                     share = own[np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)] if len(nodes) else 1.0
-                    here = np.where(np.isnan(chance), here, share * here + (1 - share) * chance)
-                chance = np.where(c > a, here, np.nan)
-            chance = np.where(np.isnan(chance), 0.5, chance)
-            one = (wanted >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
-
-    def log10(self, wanted: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte, by table for grams of the training text."""
-        if not hasattr(self, "_slots"):
-            self._shift = np.uint64(64 - max(1, int(4 * len(self.known)).bit_length()))
-            self._slots = np.zeros(1 << (64 - int(self._shift)), np.int32)
-            self._slots[self._slot(self.known)] = np.arange(len(self.known))
-        if not len(self.known):
-            return self._log10(wanted)
-        at = self._slots[self._slot(wanted)]
-        found = self.scores[at].astype(float)
-        missed = np.flatnonzero(self.known[at] != wanted)
-        if len(missed):
-            rest, place = np.unique(wanted[missed], return_inverse=True)
-            at = np.minimum(np.searchsorted(self.known, rest), len(self.known) - 1)
-            scores = self.scores[at].astype(float)
-            new = self.known[at] != rest
-            scores[new] = self._log10(rest[new])
-            found[missed] = scores[place]
+                    here = np.where(np.isnan(found[bit]), here, share * here + (1 - share) * found[bit])
+                found[bit] = np.where(c > a, here, np.nan)
         return found
 
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self._shift
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        if not texts:
-            return np.empty(0)
-        wanted, starts = grams(texts, self.depth)
-        return np.add.reduceat(self.log10(wanted), starts)
+def parent_nodes(nodes: np.ndarray, k: int, bit: int) -> np.ndarray:
+    """The nodes of the contexts of k bytes that longer contexts' ``nodes`` end with."""
+    return nodes & np.uint64((1 << (8 * k + bit)) - 1)
+
+
+def log10_of_bytes(wanted: np.ndarray, *trees: ContextTree, at_once: int = 65_536) -> np.ndarray:
+    """log10 probability of each gram's last byte by ``trees``, that of the longest contexts first."""
+    total = np.zeros(len(wanted))
+    for i in range(0, len(wanted), at_once):
+        part, chance = wanted[i:i + at_once], None
+        for tree in trees:
+            chance = tree.chances(part, chance)
+        chance = np.where(np.isnan(chance), 0.5, chance)
+        for bit in range(8):
+            one = (part >> np.uint64(7 - bit)) & np.uint64(1) == 1
+            total[i:i + at_once] += np.log10(np.where(one, chance[bit], 1 - chance[bit]))
+    return total
+
+
+class ScoreTable:
+    """Scores by number, found by a hash and one comparison."""
+
+    def __init__(self, numbers: np.ndarray, scores: np.ndarray) -> None:
+        self.numbers, self.scores = numbers, scores
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        slots = np.zeros(1 << (64 - int(self._shift)), np.int32)
+        slots[self._slot(self.numbers)] = np.arange(len(self.numbers))
+        return slots
+
+    @property
+    def _shift(self) -> np.uint64:
+        return np.uint64(64 - max(1, int(4 * len(self.numbers)).bit_length()))
+
+    def _slot(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers * np.uint64(0x9E3779B97F4A7C15)) >> self._shift
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of ``wanted``, 0 for those without, and which have one."""
+        if not len(self.numbers):
+            return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+        at = self._slots[self._slot(wanted)]
+        found = self.numbers[at] == wanted
+        # Some numbers share their slot with another.
+        missed = np.flatnonzero(~found)
+        if len(missed):
+            rest, place = np.unique(wanted[missed], return_inverse=True)
+            near = np.minimum(np.searchsorted(self.numbers, rest), len(self.numbers) - 1)
+            at[missed], found[missed] = near[place], (self.numbers[near] == rest)[place]
+        return np.where(found, self.scores[at], 0).astype(float), found

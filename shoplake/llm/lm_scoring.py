@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.context_tree import ContextTree, grams
+from shoplake.llm.context_tree import ContextTree, ScoreTable, grams, log10_of_bytes, parent_nodes
 from shoplake.llm.near_duplicates import WordHashes
 from shoplake.llm.tables import fold, read_table, stored, with_texts_read
 
@@ -35,46 +35,95 @@ def lowered(texts: list[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
-def _counted(texts: DataFrame, numbers: Callable[[list[bytes]], np.ndarray], at_once: int = 1 << 22) -> DataFrame:
-    """Sum up how often each number occurs in ``texts`` (text), first within tasks."""
+def _counted(texts: DataFrame, read: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], at_once: int = 1 << 22) -> DataFrame:
+    """number, n (how often it occurs in the training texts) and uses (in all) of what
+    ``read`` finds in ``texts`` (text, training), summed up within tasks first.
+
+    ``read`` returns the numbers of some texts, one text after another, and how many
+    each text has.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sums = np.empty(0, np.uint64), np.empty(0, np.int64)
+        keys, sums = np.empty(0, np.uint64), np.zeros((2, 0))
         for b in batches:
+            learnt, first = b.column(1).to_numpy(zero_copy_only=False).astype(float), 0
             for part in lowered(b.column(0).to_pylist()):
-                new, n = np.unique(numbers(part), return_counts=True)
-                both, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                keys, sums = both, np.bincount(place, np.concatenate([sums, n])).astype(np.int64)
+                found, sizes = read(part)
+                new, place = np.unique(found, return_inverse=True)
+                n = np.bincount(place, np.repeat(learnt[first:first + len(part)], sizes), len(new))
+                first += len(part)
+                both, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                added = np.stack([n, np.bincount(place, minlength=len(new))])
+                keys, sums = both, np.stack([np.bincount(at, v, len(both)) for v in np.concatenate([sums, added], axis=1)])
                 if len(keys) > at_once:
-                    yield _pairs(keys, sums)
-                    keys, sums = keys[:0], sums[:0]
-        yield _pairs(keys, sums)
+                    yield _columns(number=keys, n=sums[0], uses=sums[1])
+                    keys, sums = keys[:0], sums[:, :0]
+        yield _columns(number=keys, n=sums[0], uses=sums[1])
 
-    return (texts.select("text").mapInArrow(count, "number long, n long")
-            .groupBy("number").agg(F.sum("n").alias("n")))
+    return (texts.select("text", "training").mapInArrow(count, "number long, n long, uses long")
+            .groupBy("number").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
-def _pairs(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["number", "n"])
+def _columns(**values: np.ndarray) -> pa.RecordBatch:
+    """Whole numbers, unsigned ones by their bits."""
+    return pa.RecordBatch.from_pydict({k: v.view(np.int64) if v.dtype == np.uint64 else v.astype(np.int64) for k, v in values.items()})
 
 
-def learn_tree(texts: DataFrame, depth: int = 5, max_grams: int = 3_000_000) -> ContextTree:
-    """Learn a context tree from ``texts`` (text).
+def score_grams(counted: DataFrame, depth: int, per_task: int = 1_000_000) -> DataFrame:
+    """log10 probability of the last byte of each gram, by a tree of contexts of ``depth`` bytes.
 
-    All text counts.  The tree goes ``depth`` bytes back, or as far as it can with
-    at most ``max_grams`` different grams, since each task that scores holds it.
+    ``counted``: number, n (0 for grams that the model has not seen) and uses; adds score.
+    Contexts that end with the same two bytes are weighed in one task.  Those of fewer
+    bytes, at most 65,536 grams, are weighed on top of these.
     """
-    found = stored(_counted(texts, lambda part: grams(part, depth)[0]), "grams")
-    while depth > 1 and found.count() > max_grams:
-        found = stored(found.groupBy(F.col("number").bitwiseAND((1 << 8 * depth) - 1).alias("number"))
-                       .agg(F.sum("n").alias("n")), "grams")
-        depth -= 1
-    return ContextTree(*_arrays(found), depth)
-
-
-def _arrays(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bring counted numbers to the driver; callers bound how many there are."""
-    rows = found.select("number", "n").toArrow()
-    return rows["number"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    n_tasks = max(1, -(-counted.count() // per_task))
+    dealt = counted.repartition(n_tasks, F.shiftright("number", 8).bitwiseAND(0xFFFF))
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table | None, np.ndarray, ContextTree | None]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return None, np.empty(0, np.uint64), None
+        rows = pa.Table.from_batches(held)
+        numbers, n = rows["number"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        return rows, numbers, ContextTree(numbers[n > 0], n[n > 0], depth, 2)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bit, (nodes, weights) in enumerate(tree.weighted if (tree := weighed(batches)[2]) else []):
+            above, place = np.unique(parent_nodes(nodes, 1, bit), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(above), bit, np.int32)), pa.array(above.view(np.int64)),
+                                              pa.array(np.bincount(place, weights, len(above)))], ["bit", "node", "weight"])
+
+    below = (dealt.mapInArrow(weigh, "bit int, node long, weight double").groupBy("bit", "node")
+             .agg(F.sum("weight").alias("weight")).orderBy("bit", "node").toArrow())
+    bit, node, weight = (below[c].to_numpy() for c in below.column_names)
+    pairs = (counted.where("n > 0").groupBy(F.col("number").bitwiseAND(0xFFFF).alias("number"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    top = ContextTree(pairs["number"].to_numpy().view(np.uint64), pairs["n"].to_numpy(), 1, 0,
+                      [(node[bit == i].view(np.uint64), weight[bit == i]) for i in range(8)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, numbers, tree = weighed(batches)
+        if rows:
+            found = pa.array(log10_of_bytes(numbers, tree, top).astype(np.float32))
+            yield from rows.select(["number", "n", "uses"]).append_column("score", found).to_batches()
+
+    return dealt.mapInArrow(score, "number long, n long, uses long, score float")
+
+
+def most_used(scored: DataFrame, n: int) -> ScoreTable:
+    """The scores (number, uses, score) of up to ``n`` of the most used numbers, for tasks to hold."""
+    size = F.floor(8 * F.log2("uses"))
+    least, held = None, 0
+    # At most a few hundred rows.
+    for r in scored.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += r["count"]
+        if held > n:
+            break
+        least = r["size"]
+    chosen = scored.where(F.lit(False) if least is None else size >= least)
+    rows = chosen.select("number", "score").toArrow()
+    numbers, scores = rows["number"].to_numpy().view(np.uint64), rows["score"].to_numpy()
+    order = np.argsort(numbers)
+    return ScoreTable(numbers[order], scores[order])
 
 
 def _words(part: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -84,64 +133,79 @@ def _words(part: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.ndarray
     return np.fromiter((known[w] for s in split for w in s), np.uint64, n.sum()), n
 
 
-def score_texts(documents: DataFrame, training: Column, common_words: int = 200_000) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, depth: int = 5, common_words: int = 200_000,
+                common_grams: int = 1 << 21) -> DataFrame:
     """Score all ``documents`` (doc_id, text), learning from those for which ``training`` holds.
 
     Returns doc_id; n_tokens, its words and one end; n_known, how many of these
     the training documents have; train_tokens, their number there; base_score, the
     log10 probability by single-token frequencies with half a count added; and
-    score, the log10 probability by the context tree, of the text with A-Z in lower
-    case.  A NULL text counts as empty.  One row per input row.
+    score, the log10 probability by a context tree of ``depth`` bytes, of the text with
+    A-Z in lower case.  A NULL text counts as empty.  One row per input row.
 
-    Words are known by 64-bit hashes.  The ``common_words`` most frequent ones are
-    looked up where the text is read; the others meet their counts in a join.
+    Words are known by 64-bit hashes.  The most used words and grams are looked up where
+    the text is read; all others meet their scores in a join.
     """
-    documents = documents.select("doc_id", "text")
-    learnt = documents.where(training)
-    tree = learn_tree(learnt)
-    words = stored(_counted(learnt, lambda part: _words(part, WordHashes())[0]), "words")
-    ends = learnt.count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    documents = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    scored_grams = stored(score_grams(stored(_counted(documents, lambda part: grams(part, depth)), "grams"), depth), "gram-scores")
+    words = stored(_counted(documents, lambda part: _words(part, WordHashes())), "words")
+    ends = documents.where("training").count()
+    total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     room = total + 0.5 * (distinct + 1)
-    numbers, n = _arrays(words.orderBy(F.desc("n"), "number").limit(common_words))
-    order = np.argsort(numbers)
-    numbers, n = numbers[order], n[order]
-    logs = np.log10((n + 0.5) / room)
     end_score = float(np.log10((ends + 0.5) / room))
+    scored_words = words.withColumn("score", F.log10((F.col("n") + 0.5) / room))
+    common = most_used(scored_words.where("n > 0"), common_words)
+    context = most_used(scored_grams, common_grams)
 
     def read(texts: list[str | None]) -> list[list]:
-        known, out = WordHashes(), [[] for _ in range(6)]
+        known, out = WordHashes(), [[] for _ in range(8)]
         for part in lowered(texts):
             found, sizes = _words(part, known)
-            at = np.minimum(np.searchsorted(numbers, found), max(0, len(numbers) - 1))
-            hit = numbers[at] == found if len(numbers) else np.zeros(len(found), bool)
-            value = np.where(hit, logs[at], 0.0) if len(numbers) else np.zeros(len(found))
-            last = np.cumsum(sizes)
-            sums, hits = np.concatenate([[0], np.cumsum(value)]), np.concatenate([[0], np.cumsum(hit)])
+            value, hit = common.find(found)
+            bytes_, lengths = grams(part, depth)
+            byte_value, byte_hit = context.find(bytes_)
             out[0] += (sizes + 1).tolist()
-            out[1] += (hits[last] - hits[last - sizes] + (ends > 0)).tolist()
-            out[2] += (sums[last] - sums[last - sizes] + end_score).tolist()
-            out[3] += tree.score(part).tolist()
-            for a, b in zip(last - sizes, last):
-                rare, times = np.unique(found[a:b][~hit[a:b]], return_counts=True)
-                out[4].append(rare.view(np.int64))
-                out[5].append(times)
+            out[1] += (_sums(hit, sizes) + (ends > 0)).tolist()
+            out[2] += (_sums(value, sizes) + end_score).tolist()
+            out[3] += _sums(byte_value, lengths).tolist()
+            for i, rest in ((4, _rest(found, hit, sizes)), (6, _rest(bytes_, byte_hit, lengths))):
+                for numbers, times in rest:
+                    out[i].append(numbers)
+                    out[i + 1].append(times)
         return out
 
     scored = stored(with_texts_read(
-        documents, "text", "n_tokens long, n_common long, common_score double, score double, "
-        "rare array<long>, times array<long>", read).drop("text")
+        documents.drop("training"), "text", "n_tokens long, n_common long, common_score double, common_bytes double, "
+        "words array<long>, word_times array<long>, grams array<long>, gram_times array<long>", read).drop("text")
         .withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w"))
-            .select("row", F.col("w.rare").alias("number"), "w.times")
-            .join(words, "number", "left").groupBy("row")
-            .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
-                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / room)).alias("rare_score")))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+
+    def rare(kind: str, scores: DataFrame) -> DataFrame:
+        met = scored.select("row", F.explode(F.arrays_zip(F.col(f"{kind}s").alias("number"), F.col(f"{kind}_times").alias("times"))).alias("w"))
+        return (met.select("row", "w.*").join(scores, "number").groupBy("row")
+                .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias(f"rare_{kind}s"),
+                     F.sum(F.col("times") * F.col("score")).alias(f"rare_{kind}_score")))
+
+    or_none = lambda c: F.coalesce(c, F.lit(0))
+    return scored.join(rare("word", scored_words), "row", "left").join(rare("gram", scored_grams), "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_common") + or_none("rare_words")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("common_score") + or_none("rare_word_score")).alias("base_score"),
+        (F.col("common_bytes") + or_none("rare_gram_score")).alias("score"))
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over stretches of the given ``sizes``."""
+    last, sums = np.cumsum(sizes), np.concatenate([[0], np.cumsum(values)])
+    return sums[last] - sums[last - sizes]
+
+
+def _rest(numbers: np.ndarray, hit: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per stretch, the different numbers that were not hit, and how often each occurs."""
+    last = np.cumsum(sizes)
+    missed = sizes - _sums(hit, sizes)
+    for a, b, some in zip(last - sizes, last, missed):
+        found, times = np.unique(numbers[a:b][~hit[a:b]], return_counts=True) if some else (numbers[:0], last[:0])
+        yield found.view(np.int64), times
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
