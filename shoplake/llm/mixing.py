@@ -79,15 +79,16 @@ def _poured(nodes: DataFrame, parents: list[str], keys: list[str]) -> DataFrame:
 
 def mix(documents: DataFrame, levels: Mapping[str, Column], total_share: float,
         weights: Mapping[str, Mapping[str, float]], flatten: float = 0.7, max_epochs: int = 2,
-        seed: int = 1) -> DataFrame:
+        seed: int = 1, epoch: str = "epoch") -> DataFrame:
     """Take documents so that the tokens of the tree's nodes follow their weights.
 
     ``levels`` names the tree's levels from the top and says how a document's
     columns give their values; NULL is a value like any other.  ``total_share``
     is the wanted number of tokens (words) as a share of all.  Returns the
     documents' columns and ``epoch``, 1 to ``max_epochs``: a document of a small
-    source may come once per epoch.  A leaf takes whole documents while they fit
-    its budget.  Repeated ids keep together in the seeded order.
+    source may come once per epoch.  A column that already has the name ``epoch``
+    gives way.  A leaf takes whole documents while they fit its budget.  Repeated
+    ids keep together in the seeded order.
     """
     names = [f"__level_{n}" for n in levels]
     given = {f"__level_{n}": w for n, w in weights.items()}
@@ -105,8 +106,8 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], total_share: float,
 
     # The last, partial epoch of a leaf ends at a place in its seeded order. Sums
     # by stretches of that order lead to the stretch where it ends.
-    place = F.shiftright(F.xxhash64(F.lit(seed), F.col("epochs") + 1, "doc_id"), 1)
-    rows = (sizes.join(leaves, _same(names)).drop(*names).withColumn("place", place)
+    place = lambda epochs: F.shiftright(F.xxhash64(F.lit(seed), F.col(epochs) + 1, "doc_id"), 1)
+    rows = (sizes.join(leaves, _same(names)).drop(*names).withColumn("place", place("epochs"))
             .withColumn("stretch", F.shiftright("place", 51)))
     leaf = [f"{n}_" for n in names]
     stretches = (rows.groupBy(*leaf, "stretch", "rest").agg(F.sum("tokens").alias("tokens"))
@@ -122,15 +123,16 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], total_share: float,
             .groupBy(*leaf, "stretch").agg(F.max(F.when(F.col("end") <= F.col("rest"), F.col("place"))).alias("cut"))
             .withColumn("cut", F.coalesce("cut", F.shiftleft("stretch", 51) - 1)))
     ends = _renamed(ends.drop("stretch"), leaf)
-    plan = stored(leaves.join(ends, _same(leaf), "left").select(*leaf, "epochs", "cut"), "plan")
+    plan = stored(leaves.join(ends, _same(leaf), "left")
+                  .select(*leaf, F.col("epochs").alias("__epochs"), F.col("cut").alias("__cut")), "plan")
 
     # No place beyond the cut; a leaf without one takes its whole last epoch, if
     # it has a budget for it at all.
-    taken = F.col("epochs") + F.when(F.col("cut").isNull() | (place <= F.col("cut")), 1).otherwise(0)
-    taken = F.least(taken, F.lit(max_epochs))
-    return (placed.join(plan, _same(names))
-            .withColumn("epoch", F.explode(F.when(taken > 0, F.sequence(F.lit(1), taken)).otherwise(F.array().cast("array<int>"))))
-            .select(*documents.columns, "epoch"))
+    reached = F.col("__cut").isNull() | (place("__epochs") <= F.col("__cut"))
+    taken = F.least(F.col("__epochs") + F.when(reached, 1).otherwise(0), F.lit(max_epochs))
+    turns = F.when(taken > 0, F.sequence(F.lit(1), taken)).otherwise(F.array().cast("array<int>"))
+    return (placed.join(plan, _same(names)).withColumn("__epoch", F.explode(turns))
+            .select(*(c for c in documents.columns if c.lower() != epoch.lower()), F.col("__epoch").alias(epoch)))
 
 
 def _renamed(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -150,9 +152,9 @@ def corpus_tree(documents: DataFrame) -> dict[str, Column]:
             "lang": F.col("lang"), "source": F.col("source")}
 
 
-def corpus_mix(documents: DataFrame) -> DataFrame:
+def corpus_mix(documents: DataFrame, epoch: str = "epoch") -> DataFrame:
     """Half as many tokens as ``documents`` have, by form weights and flattened source sizes."""
-    return mix(documents, corpus_tree(documents), 0.5, {"form": FORM_WEIGHTS})
+    return mix(documents, corpus_tree(documents), 0.5, {"form": FORM_WEIGHTS}, epoch=epoch)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,4 +165,4 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def reweighted(documents: DataFrame) -> DataFrame:
     """The mix with columns unchanged; a document comes once for each of its epochs."""
-    return corpus_mix(documents).select(*documents.columns)
+    return corpus_mix(documents, "__turn").drop("__turn")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.tables import fold, read_table, with_texts_read
 
-SENTENCE = re.compile(r"[^.!?\n]*[^\s.!?][^.!?\n]*")
+#: A sentence, unless it is blank.
+STRETCH = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 
 
@@ -38,9 +39,13 @@ def features(text: str) -> set[str]:
     return words.union(*({f"{w[:n]}*" for w in words if len(w) > n} for n in STEMS))
 
 
+def sentences(text: str) -> Iterator[re.Match]:
+    return (m for m in STRETCH.finditer(text) if not m[0].isspace())
+
+
 def sentence_features(text: str) -> Iterator[tuple[int, int, set[str]]]:
     """Start, end and features of each sentence."""
-    for m in SENTENCE.finditer(text):
+    for m in sentences(text):
         yield m.start(), m.end(), features(m[0])
 
 
@@ -59,7 +64,7 @@ class ToxicityModel:
         calm = _softplus(plain)
         total, found = _softplus(self.leak), []
         if self.weights.keys().isdisjoint(features(text)):
-            return _any(total + calm * sum(1 for _ in SENTENCE.finditer(text))), found
+            return _any(total + calm * sum(1 for _ in sentences(text))), found
         for start, end, words in sentence_features(text):
             hits = self.weights.keys() & words
             if not hits:

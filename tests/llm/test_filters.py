@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.components import connected_components
 from shoplake.llm.decontamination import PassageAutomaton, benchmark_hits, without_passages
 from shoplake.llm.near_duplicates import MinHasher, WordHashes, near_duplicate_components, without_near_duplicates
-from shoplake.llm.toxicity import fit, score, without_toxic
+from shoplake.llm.toxicity import fit, score, sentences, without_toxic
 
 DOCS = "doc_id long, text string"
 
@@ -40,6 +40,12 @@ def test_toxicity_learns_from_document_labels_and_finds_the_sentence(spark):
     assert without_toxic(docs, marks).count() == 300
 
 
+def test_sentences_of_long_blank_texts():
+    # Takes hours unless blank stretches are passed over once.
+    text = " " * 1_000_000 + "one. \n\t! two ?!\x0b." + "\t" * 1_000_000
+    assert [m[0].strip() for m in sentences(text)] == ["one", "two"]
+
+
 def test_automaton_finds_what_a_window_search_finds():
     rng = random.Random(7)
     for _ in range(500):
