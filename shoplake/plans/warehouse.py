@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.checks import check_primary_key
-from shoplake.operators.incremental import detect_changes, keep_stable_keys, upsert
+from shoplake.operators.incremental import detect_changes, keep_stable_keys
 from shoplake.operators.keys import assign_keys
 from shoplake.plans.mart import create_mart_view, flat_items
 from shoplake.plans.models import MODELS, REFRESH_ORDER, Model
@@ -119,7 +119,6 @@ class Warehouse:
             if previous is not None:  # a full rebuild replaces every stored row
                 removed = self.store.read(m.name, previous).select(*m.columns)
             applied = rows.withColumn("__reason", F.lit("new"))
-            next_state = rows
         else:
             existing = self.store.read(m.name, current)
             applied = detect_changes(rows, existing, list(m.match), list(m.rules),
@@ -128,12 +127,10 @@ class Warehouse:
                 applied = keep_stable_keys(applied, existing, list(m.match), m.key)
             elif key_policy != "reissue":
                 raise ValueError(f"key_policy must be 'reissue' or 'stable', not {key_policy!r}")
-            # The change set feeds both the delete and the insert side of the
-            # upsert; materialize it once instead of joining export and table
-            # twice.  Its measured size then lets adaptive execution broadcast
-            # it when it is small.
+            # The change set says which rows go and which come; materialize it once
+            # instead of joining export and table twice.  Its measured size then lets
+            # adaptive execution broadcast it when it is small.
             applied = applied.checkpoint(eager=True)
-            next_state = upsert(existing, applied.drop("__reason"), list(m.match))
             gone = applied.select(*[F.col(k).alias(f"__g_{k}") for k in m.match])
             cond = None
             for k in m.match:
@@ -165,15 +162,13 @@ class Warehouse:
             # keys; other layouts need one range shuffle before the write.
             in_key_order = list(m.cluster_by) == [m.key]
             version = self.store.publish(
-                m.name, next_state, props=table_props,
+                m.name, rows, props=table_props,
                 cluster_by=None if in_key_order else list(m.cluster_by), check=check)
         else:
-            # An incremental run rewrites the stored rows without a shuffle
-            # (a small change set is broadcast into the anti join) and sorts
-            # each file; range separation comes back with a full rebuild or
-            # ``recluster``.
-            version = self.store.publish(m.name, next_state, props=table_props, check=check,
-                                         sort_within=list(m.cluster_by))
+            # Only files that hold an applied row's key are written again, without a
+            # shuffle; range separation comes back with a full rebuild or ``recluster``.
+            version = self.store.replace_rows(m.name, list(m.match), applied.select(*m.match), applied.drop("__reason"),
+                                              table_props, check, sort_within=list(m.cluster_by))
         self.store.register_view(m.name, self.view_prefix + m.name)
         return StageResult(m.name, version, n, new_hwm)
 

@@ -61,6 +61,10 @@ class Fs:
         fs, p = self._p(path)
         return str(fs.makeQualified(p))
 
+    def delete(self, path: str) -> None:
+        fs, p = self._p(path)
+        fs.delete(p, False)
+
     def read_text(self, path: str) -> str:
         fs, p = self._p(path)
         stream = fs.open(p)
@@ -111,6 +115,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = Fs(spark)
+        #: Data folders and versions that this store has made; it deletes no others.
+        self._written: list[str] = []
+        self._committed: set[tuple[str, int]] = set()
 
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
@@ -120,7 +127,9 @@ class TableStore:
                 if n.endswith(".json") and n[:-5].isdigit()]
         if not nums:
             return None
-        n = max(nums)
+        return self.version(name, max(nums))
+
+    def version(self, name: str, n: int) -> Version:
         meta = json.loads(self.fs.read_text(f"{self._log(name)}/{n:08d}.json"))
         data = meta["data"] if isinstance(meta["data"], list) else [meta["data"]]
         return Version(n, data, [tuple(c) for c in meta["columns"]], meta.get("props", {}))
@@ -155,6 +164,7 @@ class TableStore:
         only sorts each file (no shuffle), so row groups keep tight ranges.
         """
         path = f"{self.root}/{name}/data-{uuid.uuid4().hex}"
+        self._written.append(path)
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         elif sort_within:
@@ -173,6 +183,7 @@ class TableStore:
         meta = {"data": data, "columns": [list(c) for c in columns],
                 "props": props or {}}
         self.fs.write_text_atomic(f"{self._log(name)}/{n:08d}.json", json.dumps(meta))
+        self._committed.add((name, n))
         return Version(n, data, columns, props or {})
 
     def publish(self, name: str, df: DataFrame, props: dict | None = None,
@@ -200,26 +211,52 @@ class TableStore:
             merged["n_rows"] = rows
         return self.commit(name, cur.data + [data], cur.columns, merged)
 
-    def replace_rows(self, name: str, key: str, gone: DataFrame, fresh: DataFrame) -> Version:
-        """Put ``fresh`` in the place of the rows whose ``key`` is in ``gone``.
+    def replace_rows(self, name: str, keys: list[str], gone: DataFrame, fresh: DataFrame, props: dict | None = None,
+                     check=None, cluster_by: list[str] | None = None, sort_within: list[str] | None = None) -> Version:
+        """Put ``fresh`` in the place of the rows whose ``keys`` equal those of a row of ``gone``.
 
         Only files that hold such a row are written again; the new version lists the
-        others as they are.
+        others as they are.  ``check(table)`` may raise before the version becomes visible.
         """
         cur = self.current(name)
         held = self.read(name, cur)
         files = set(map(plain_path, held.inputFiles()))
         # File names only, and only of files with a row to replace.
-        touched = {plain_path(r[0]) for r in held.select(key, F.col("_metadata.file_path").alias("__file"))
-                   .join(gone, key, "left_semi").select("__file").distinct().collect()}
+        touched = {plain_path(r[0]) for r in held.select(*keys, F.col("_metadata.file_path").alias("__file"))
+                   .join(gone, keys, "left_semi").select("__file").distinct().collect()}
         if not touched <= files:
             raise RuntimeError(f"files of {name!r} changed while it was read")
+        rewritten = 0
         if touched:
             old = self.read(name, Version(cur.number, sorted(touched), cur.columns))
-            fresh = old.join(gone, key, "left_anti").select(*held.columns).unionByName(fresh)
-        data, _ = self.write_data(name, fresh, [key])
-        props = {k: v for k, v in cur.props.items() if k != "n_rows"}
-        return self.commit(name, [*sorted(files - touched), data], cur.columns, props)
+            rewritten = old.count()
+            fresh = (old.join(gone, keys, "left_anti").select(*held.columns)
+                     .unionByName(fresh, allowMissingColumns=True).select(*held.columns))
+        data, n = self.write_data(name, fresh, cluster_by, sort_within)
+        data = [*sorted(files - touched), data]
+        if check is not None:
+            check(self.read(name, Version(cur.number, data, cur.columns)))
+        props = {**cur.props, **(props or {})}
+        if "n_rows" in cur.props:
+            props["n_rows"] = cur.props["n_rows"] - rewritten + n
+        return self.commit(name, data, cur.columns, props)
+
+    def drop_old_versions(self, name: str, keep: int = 1) -> None:
+        """Forget all but the last ``keep`` versions, and delete what this store has written
+        for them.  Jobs that still read an older version fail."""
+        numbers = sorted(int(n[:-5]) for n in self.fs.list_names(self._log(name)) if n.endswith(".json"))
+        used = {plain_path(self.fs.qualify(p)) for n in numbers[-keep:] for p in self.version(name, n).data}
+        for path in [p for p in self._written if p.startswith(f"{self.root}/{name}/data-")]:
+            whole = plain_path(self.fs.qualify(path))
+            if whole in used:
+                continue
+            # Later versions may still use some files of a folder.
+            for file in self.fs.list_names(path):
+                if f"{whole}/{file}" not in used:
+                    self.fs.delete(f"{path}/{file}")
+        for n in numbers[:-keep]:
+            if (name, n) in self._committed:
+                self.fs.delete(f"{self._log(name)}/{n:08d}.json")
 
     def recluster(self, name: str, cluster_by: list[str]) -> Version:
         """Rewrite the current rows range-separated and sorted by
@@ -248,13 +285,20 @@ class TableStore:
     def create_view(self, name: str, relation: str, columns: list[str] | None = None) -> None:
         """(Re)point the catalog view ``relation`` at the table's current version.
 
-        It outlives the session where the catalog does.  Columns that a data folder
-        lacks read NULL."""
+        It outlives the session where the catalog does.  All data folders and files are
+        one relation, however many they are.  Columns that none of them has read NULL."""
         version = self.current(name)
-        parts = []
-        for folder in version.data:
-            held = self.spark.read.parquet(folder).columns
-            parts.append("SELECT " + ", ".join(
-                f"`{c}`" if c in held else f"CAST(NULL AS {t}) AS `{c}`"
-                for c, t in version.columns if columns is None or c in columns) + f" FROM parquet.`{folder}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS " + " UNION ALL ".join(parts))
+        folder = plain_path(self.fs.qualify(f"{self.root}/{name}"))
+        parts = ",".join(plain_path(self.fs.qualify(p)).removeprefix(f"{folder}/") for p in version.data)
+        place = f"parquet.`{folder}/{{{parts}}}`"
+        # The view keeps this setting: older files may lack columns.
+        merge = "spark.sql.parquet.mergeSchema"
+        before = self.spark.conf.get(merge)
+        self.spark.conf.set(merge, "true")
+        try:
+            held = self.spark.table(place).columns
+            shown = ", ".join(f"`{c}`" if c in held else f"CAST(NULL AS {t}) AS `{c}`"
+                              for c, t in version.columns if columns is None or c in columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS SELECT {shown} FROM {place}")
+        finally:
+            self.spark.conf.set(merge, before)
