@@ -413,3 +413,10 @@ RAW_ORDERS_ROWS = ("SELECT id, customer, store_id, ordered_at, subtotal, tax_pai
 
 STAGED_CUSTOMERS_WITH_ADDED_COLUMN = (
     f"SELECT *, CAST(NULL AS TIMESTAMPTZ) AS date_name FROM ({STAGED_AFTER_SECOND_EXPORT['customers']})")
+
+CUSTOMERS_AND_POSTS_TO_ERASE = (lambda p: p.sql(f"""
+    SELECT 'customers', customer_id, 'blanked' FROM {p.state["customers"]} WHERE source_id IN (
+        SELECT id FROM raw_customers WHERE load_id = 1 EXCEPT SELECT id FROM raw_customers WHERE load_id = 2)
+    UNION ALL SELECT 'tweets', tweet_id, 'deleted' FROM {p.state["tweets"]} WHERE user_id IN (
+        SELECT id FROM raw_customers WHERE load_id = 1 EXCEPT SELECT id FROM raw_customers WHERE load_id = 2)"""))(
+    _incremental_plan())

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import analytics, landing, mart_maintenance, reports
+from shoplake.plans import analytics, erasure, landing, mart_maintenance, reports, trade
 from shoplake.plans.models import MODELS, REFRESH_ORDER
 from shoplake.plans.warehouse import Warehouse, run_in_dependency_order
 from shoplake.session import new_run_dir
@@ -270,6 +270,29 @@ def product_history(spark, data_dir):
     return history.read()
 
 
+def resent_orders(spark, data_dir):
+    """Orders of export 2 that export 1 already had under another number."""
+    raw = RawExports(spark, data_dir)
+    return trade.resent_orders(raw.export("raw_orders", 1), raw.export("raw_orders", 2))
+
+
+def products_bought_together(spark, data_dir, load_id: int = 1):
+    """The ten best partners of each product, for combo offers and the menu."""
+    return trade.bought_together(RawExports(spark, data_dir).export("raw_items", load_id))
+
+
+def product_demand_forecast(spark, data_dir, load_id: int = 1):
+    """Next week's sales of each product in each store, next to the real ones."""
+    raw = RawExports(spark, data_dir)
+    return trade.demand_forecast(raw.export("raw_orders", load_id), raw.export("raw_items", load_id))
+
+
+def customer_erasure(spark, data_dir):
+    """Rows blanked or deleted for customers whom export 2 no longer has."""
+    raw, wh = RawExports(spark, data_dir), incremental_refresh(spark, data_dir)
+    return erasure.erase_customers(wh, erasure.leavers(raw.export("raw_customers", 1), raw.export("raw_customers", 2)))
+
+
 # -- table layout and schema changes ------------------------------------------------
 
 def clustered_staging_write(spark, data_dir):

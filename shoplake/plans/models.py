@@ -42,6 +42,7 @@ class Model:
     published: tuple[str, ...] | None = None  # columns readers see
     natural: str = "source_id"          # column holding the natural key text
     compared: tuple[str, ...] = field(default=())  # reconciliation columns
+    person: str | None = None           # column with the id of the customer a row is about
 
     @property
     def output(self) -> tuple[str, ...]:
@@ -99,7 +100,7 @@ CUSTOMERS = Model(
     rules=(("ignore_case", "full_name"),),
     order=lambda: natural_order("__id") + ascending(["__name"]),
     shape=_customers, cluster_by=("customer_id",),
-    compared=("first_name", "last_name", "full_name"))
+    compared=("first_name", "last_name", "full_name"), person="source_id")
 
 STORES = Model(
     name="stores", raw="raw_stores", key="store_id", match=("source_id",),
@@ -155,7 +156,7 @@ TWEETS = Model(
     order=lambda: natural_order("__id") + ascending(["user_id", "tweeted_at", "content"]),
     shape=_tweets, cluster_by=("source_id",),
     published=("tweet_id", "tweeted_at", "content"),
-    compared=("tweeted_at", "content"))
+    compared=("tweeted_at", "content"), person="user_id")
 
 MODELS: dict[str, Model] = {m.name: m for m in
                             (CUSTOMERS, STORES, PRODUCTS, ORDERS, ITEMS, SUPPLIES, TWEETS)}

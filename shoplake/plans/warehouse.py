@@ -17,7 +17,7 @@ from __future__ import annotations
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.checks import check_primary_key
@@ -30,6 +30,13 @@ from shoplake.sources.store import TableStore, Version
 
 CHANGES_SUFFIX = "__changes"
 DELTA_SUFFIX = "__delta"
+#: Marks of customers whose rows are not to be stored again.
+ERASED = "erased"
+
+
+def erasure_mark(customer: Column) -> Column:
+    """A digest that tells an erased customer's id without showing it."""
+    return F.sha2(customer, 256)
 
 
 @dataclass
@@ -113,6 +120,9 @@ class Warehouse:
         hwm = current.high_water_mark if current else 0
         keyed, n = assign_keys(shaped, m.key, m.order(), start_after=hwm)
         rows = keyed.select(*m.columns)
+        if m.person and self.store.exists(ERASED):
+            erased = self.store.read(ERASED)
+            rows = rows.join(erased, erasure_mark(rows[m.person]) == erased["mark"], "left_anti")
         removed = None
         if current is None:
             previous = self.store.current(m.name) if record_delta else None
