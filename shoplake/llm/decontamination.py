@@ -8,15 +8,18 @@ window of an item, its words are hit.
 
 from __future__ import annotations
 
-import hashlib
+import pickle
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.tables import read_table, with_texts_read
+from shoplake.session import new_run_dir
 
 #: Lower-cases A-Z and blanks every other ASCII character but digits and a-z.
 _LETTERS = bytes(b if b > 127 or 48 <= b < 58 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32
@@ -129,22 +132,63 @@ class PassageAutomaton:
         return runs, items
 
 
-def automata(benchmark: DataFrame, window: int, max_words: int = 2_000_000) -> list[PassageAutomaton]:
-    """Automata of ``benchmark`` (item_id, text), each over ``max_words`` words or one item.
+class StoredAutomata:
+    """Automata of a benchmark, each over a bounded part of it, in the shared folder.
 
-    A benchmark of usual size makes one.  NULL ids and texts, and texts without
-    words, hold no passage.
+    Tasks build them, and tasks that read documents load one at a time.
     """
-    made, part, size = [], [], 0
-    rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    for item, text in rows.orderBy("item_id", "text").toLocalIterator():
-        words = words_of(text)
-        if size and size + len(words) > max_words:
-            made.append(PassageAutomaton(part, window))
-            part, size = [], 0
-        part.append((item, words))
-        size += len(words)
-    return [*made, PassageAutomaton(part, window)]
+
+    def __init__(self, benchmark: DataFrame, window: int, max_words: int = 500_000) -> None:
+        """``benchmark``: item_id, text.  A part has about ``max_words`` words, or one item of more.
+
+        A benchmark of usual size makes one.  NULL ids and texts, and texts without
+        words, hold no passage.
+        """
+        rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+        # A word takes two characters at least, its end included.
+        size = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+        n_parts = max(1, -(-size // (2 * max_words)))
+        folder = new_run_dir(benchmark.sparkSession, "passages")
+
+        def build(part: pa.Table) -> pa.Table:
+            items = sorted(zip(part["item_id"].to_pylist(), part["text"].to_pylist()))
+            name = f"{folder}/{uuid.uuid4().hex}"
+            store, path = fs.FileSystem.from_uri(name)
+            store.create_dir(path.rpartition("/")[0], recursive=True)
+            with store.open_output_stream(path, compression=None) as out:
+                out.write(pickle.dumps(PassageAutomaton([(i, words_of(t)) for i, t in items], window)))
+            return pa.table({"name": [name]})
+
+        # One name per part.  A task that runs twice leaves a file that nobody reads.
+        self.names = [r.name for r in rows.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)).alias("part"))
+                      .applyInArrow(build, "name string").collect()]
+
+    @staticmethod
+    def load(name: str) -> PassageAutomaton:
+        store, path = fs.FileSystem.from_uri(name)
+        with store.open_input_file(path) as f:
+            return pickle.loads(f.read())
+
+    def mark(self, documents: DataFrame, hits: str, items: str | None = None) -> DataFrame:
+        """Add ``hits``, the places of all hit words of ``text``, ascending, and ``items``,
+        the ids of the items whose passages occur."""
+        parts = [f"__hit_{k}" for k in range(len(self.names))]
+        for name, part in zip(self.names, parts):
+            loaded: list[PassageAutomaton] = []
+
+            def read(texts: list[str | None], name: str = name, loaded: list = loaded) -> list[list]:
+                if not loaded:
+                    loaded.append(self.load(name))
+                found = [loaded[0].hits(words_of(t)) for t in texts]
+                return [[[i for a, b in runs for i in range(a, b)] for runs, _ in found], [sorted(its) for _, its in found]]
+
+            documents = with_texts_read(documents, "text", f"{part} array<int>, {part}_items array<long>", read)
+        none = lambda kind: F.array().cast(f"array<{kind}>")
+        joined = lambda names, kind: F.array_sort(F.array_distinct(F.concat(none(kind), *names)))
+        found = documents.withColumn(hits, joined(parts, "int"))
+        if items:
+            found = found.withColumn(items, joined([f"{p}_items" for p in parts], "long"))
+        return found.drop(*parts, *(f"{p}_items" for p in parts))
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -154,23 +198,9 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     ``items`` (ids of the items with a passage in the document).  A NULL text has
     no words.  One row per input row, repeated ids included.
     """
-    found = documents.select("doc_id", "text")
-    parts = automata(benchmark, window)
-    for k, part in enumerate(parts):
-        def read(texts: list[str | None], part: PassageAutomaton = part) -> list[list]:
-            n, hit, items = [], [], []
-            for text in texts:
-                words = words_of(text)
-                runs, found_items = part.hits(words)
-                n.append(len(words))
-                hit.append([i for a, b in runs for i in range(a, b)])
-                items.append(sorted(found_items))
-            return [n, hit, items]
-
-        found = with_texts_read(found, "text", f"n_{k} long, hits_{k} array<int>, items_{k} array<long>", read)
-    joined = lambda name: F.array_sort(F.array_distinct(F.concat(*(f"{name}_{k}" for k in range(len(parts))))))
-    return found.select("doc_id", F.col("n_0").alias("n_words"), joined("hits").alias("hits"),
-                        joined("items").alias("items"))
+    count = lambda texts: [[len(words_of(t)) for t in texts]]
+    found = StoredAutomata(benchmark, window).mark(documents.select("doc_id", "text"), "hits", "items")
+    return with_texts_read(found, "text", "n_words long", count).select("doc_id", "n_words", "hits", "items")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +221,6 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = 1
     ``max_coverage`` of its words is left out.  ``n_chars``, if there, follows the
     new text.  Other rows and columns stay as they are.
     """
-    parts = automata(benchmark, window)
     schema = documents.schema
     text_at = documents.columns.index("text")
     size_at = documents.columns.index("n_chars") if "n_chars" in documents.columns else None
@@ -199,13 +228,11 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = 1
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts, keep, changed = b.column(text_at).to_pylist(), [], {}
-            for row, text in enumerate(texts):
-                words = words_of(text)
-                hit = {i for p in parts for a, z in p.hits(words)[0] for i in range(a, z)}
-                keep.append(len(hit) <= max_coverage * len(words))
+            *columns, hits = b.columns
+            for row, hit in enumerate(hits.to_pylist()):
+                keep.append(not hit or len(hit) <= max_coverage * len(words_of(texts[row])))
                 if hit:
-                    changed[row] = texts[row] = _cut(text, hit)
-            columns = list(b.columns)
+                    changed[row] = texts[row] = _cut(texts[row], set(hit))
             if changed:
                 columns[text_at] = pa.array(texts, columns[text_at].type)
                 if size_at is not None:
@@ -213,9 +240,9 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = 1
                     for row, text in changed.items():
                         sizes[row] = len(text)
                     columns[size_at] = pa.array(sizes, columns[size_at].type)
-            yield pa.RecordBatch.from_arrays(columns, names=b.schema.names).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pa.array(keep, pa.bool_()))
 
-    return documents.mapInArrow(cut, schema)
+    return StoredAutomata(benchmark, window).mark(documents, "__hits").mapInArrow(cut, schema)
 
 
 def _cut(text: str, hit: set[int]) -> str:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: So many keys are half a megabyte, which each task gets.
+MAX_BLOCKS = 1 << 16
+
 
 def let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` names it."""
@@ -12,20 +17,21 @@ def let(value: Column, use) -> Column:
 
 
 def with_next(df: DataFrame, key: str, column: str, added: str, rows_per_block: int = 2_000) -> DataFrame:
-    """Add the ``column`` of the next row in ascending ``key``; the last row gets the first row's.
+    """Add the ``column`` of the next row in ascending ``key`` (a whole number); the last row gets the first row's.
 
     Ties go by ``column``.  Rows move once, to blocks of successive keys.  A
     block also gets the first row of the block after it, which is dropped in the
     end.  ``__block`` and ``__place`` (a row's place in its block) stay in the
     result, so that further steps can work within blocks; rows with ``__guest``
-    belong to the next block and are only there to be looked at.
+    belong to the next block and are only there to be looked at.  There are at most
+    ``MAX_BLOCKS`` blocks; beyond that size they grow, and spill while they are sorted.
     """
-    blocks = max(1, df.count() // rows_per_block)
+    blocks = min(MAX_BLOCKS, max(1, df.count() // rows_per_block))
     cuts = [i / blocks for i in range(blocks)]
     # One key for each block: each is a key of the table.
     found = df.agg(F.percentile_approx(key, cuts, 10 * blocks).alias("cuts"), F.min(key).alias("first")).first()
     starts = sorted({*(found.cuts or []), found.first} - {None}) or [0]
-    literal = F.array(*map(F.lit, starts))
+    literal = F.from_json(F.lit(json.dumps(starts)), "array<long>")
     steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(starts).bit_length()))))
     # Binary search: how many blocks start at or before the key.
     block = let(literal, lambda at: F.aggregate(

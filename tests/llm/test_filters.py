@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
-from shoplake.llm.decontamination import PassageAutomaton, benchmark_hits, without_passages
+from shoplake.llm.decontamination import PassageAutomaton, StoredAutomata, benchmark_hits, without_passages
 from shoplake.llm.near_duplicates import MinHasher, WordHashes, near_duplicate_components, without_near_duplicates
 from shoplake.llm.toxicity import fit, score, sentences, without_toxic
 
@@ -76,6 +76,12 @@ def test_passages_are_cut_and_odd_rows_pass(spark):
     assert left.keys() == {1, 2, 3, 5}
     assert left[1].text == "Before  after it all goes on" and left[1].n_chars == len(left[1].text)
     assert without_passages(docs.limit(0), bench, 3).count() == 0
+    # Parts of a benchmark find what the whole does, and an empty one nothing.
+    parts = StoredAutomata(bench, 3, max_words=2)
+    assert len(parts.names) > 1
+    marked = {r.doc_id: (r.found, r.its) for r in parts.mark(docs, "found", "its").collect()}
+    assert marked == {i: (r.hits, r.items) for i, r in found.items()}
+    assert without_passages(docs, bench.limit(0), 3).count() == 5
 
 
 def test_components_of_a_long_path_and_a_star(spark):
