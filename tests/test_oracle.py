@@ -10,6 +10,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.plans import duckdb_sql as S
 from shoplake.plans import jobs, reports
@@ -81,6 +82,12 @@ def test_mart_profiles(case):
     o = case["oracle"]
     assert rows(reports.mart_fanout_profile(case["full"])) == o(S.MART_FANOUT_AFTER_FULL_REFRESH)
     assert reports.mart_grain_check(case["incr"]).count() == 0
+    # Made-up damage: one item lost, one twice, one that does not exist.
+    mart = case["incr"].mart().checkpoint()
+    (lost, n), (twice, m) = sorted(mart.groupBy("item_id").count().collect())[:2]
+    damaged = (mart.where(F.col("item_id") != lost).unionByName(mart.where(F.col("item_id") == twice))
+               .unionByName(mart.where(F.col("item_id") == lost).withColumn("item_id", F.lit(-1).cast("bigint"))))
+    assert rows(reports.mart_grain_check(case["incr"], damaged)) == {(lost, n, 0): 1, (twice, m, 2 * m): 1, (-1, None, n): 1}
 
 
 def test_state_report(case):
