@@ -89,3 +89,22 @@ def test_ages_and_times_do_not_depend_on_the_session_zone(spark):
         assert source_freshness(first, "t", "2024-03-11 12:00:00").first().age_seconds == 48 * 3_600
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_folder_takes_few_jobs_and_its_own_progress_only(spark):
+    at = datetime(2025, 1, 1)
+    files = spark.createDataFrame(
+        [(folder, f"raw_{table}.csv", "id,name\n1,x\n2,NA\n", at)
+         for folder in ("f1", "f2") for table in ("customers", "stores", "products", "tweets")], FILES)
+    store = TableStore(spark, new_run_dir(spark, "jobs"))
+    stream = LandingStream(files, store)
+    stream.apply("f1", at)
+    spark.sparkContext.setJobGroup("second folder", "")
+    try:
+        stream.apply("f2", at)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("second folder")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 4
+    assert "f1" not in str(store.current("_landing_progress").props)
+    assert sorted(tuple(r) for r in store.read("raw_customers").collect()) == [("1", "x"), ("2", None)]
