@@ -180,7 +180,8 @@ def _table(rows: list[tuple], kinds: pa.Schema) -> pa.RecordBatch:
 def with_headers(records: DataFrame) -> DataFrame:
     """Data records with the header of their file, which is its first record.
 
-    Of a header's fields only those up to its last name are kept."""
+    Of a header's fields only those up to its last name are kept.  Records stay in the
+    tasks that read them: one row per file goes to all of them."""
     keys = ["folder", "file_name"]
     heads = records.groupBy(*keys).agg(F.min_by("fields", "rec_no").alias("header"),
                                        F.min("rec_no").alias("first"))
@@ -188,4 +189,4 @@ def with_headers(records: DataFrame) -> DataFrame:
         F.array_position(F.transform(F.reverse("header"), lambda v: v.isNotNull()), True), F.lit(1)) + 1
     heads = heads.withColumn("header", F.slice("header", 1, named.cast("int")))
     fields = F.transform("header", lambda _, i: F.get("fields", i))
-    return records.join(heads, keys).where("rec_no > first").drop("first").withColumn("fields", fields)
+    return records.join(F.broadcast(heads), keys).where("rec_no > first").drop("first").withColumn("fields", fields)
