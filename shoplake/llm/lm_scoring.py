@@ -7,6 +7,7 @@ it stands a plain baseline, the frequencies of single words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.context_tree import ContextTree, ScoreTable, grams, log10_of_bytes, parent_nodes
 from shoplake.llm.near_duplicates import WordHashes
-from shoplake.llm.tables import fold, read_table, stored, with_texts_read
+from shoplake.llm.tables import fold, portions, read_table, stored, with_texts_read
 
 _UPPER_TO_LOWER = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
 #: Bytes of text that are looked at together.
-PORTION = 1 << 21
+PORTION = 1 << 19
 
 
 def lowered(texts: list[str | None]) -> Iterator[list[bytes]]:
@@ -35,7 +36,7 @@ def lowered(texts: list[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
-def _counted(texts: DataFrame, read: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], at_once: int = 1 << 22) -> DataFrame:
+def _counted(texts: DataFrame, read: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], at_once: int = 3 << 19) -> DataFrame:
     """number, n (how often it occurs in the training texts) and uses (in all) of what
     ``read`` finds in ``texts`` (text, training), summed up within tasks first.
 
@@ -43,32 +44,43 @@ def _counted(texts: DataFrame, read: Callable[[list[bytes]], tuple[np.ndarray, n
     each text has.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sums = np.empty(0, np.uint64), np.zeros((2, 0))
-        for b in batches:
+        held, size = [], 0
+        for b in chain.from_iterable(map(portions, batches)):
             learnt, first = b.column(1).to_numpy(zero_copy_only=False).astype(float), 0
             for part in lowered(b.column(0).to_pylist()):
                 found, sizes = read(part)
                 new, place = np.unique(found, return_inverse=True)
                 n = np.bincount(place, np.repeat(learnt[first:first + len(part)], sizes), len(new))
                 first += len(part)
-                both, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                added = np.stack([n, np.bincount(place, minlength=len(new))])
-                keys, sums = both, np.stack([np.bincount(at, v, len(both)) for v in np.concatenate([sums, added], axis=1)])
-                if len(keys) > at_once:
-                    yield _columns(number=keys, n=sums[0], uses=sums[1])
-                    keys, sums = keys[:0], sums[:, :0]
-        yield _columns(number=keys, n=sums[0], uses=sums[1])
+                held.append((new, n, np.bincount(place, minlength=len(new))))
+                size += len(new)
+                if size > at_once:
+                    held = [_summed(held)]
+                    size = len(held[0][0])
+                    # Numbers that hardly repeat are not worth holding.
+                    if 2 * size > at_once:
+                        yield _columns(**dict(zip(("number", "n", "uses"), held[0])))
+                        held, size = [], 0
+        if held:
+            yield _columns(**dict(zip(("number", "n", "uses"), _summed(held))))
 
     return (texts.select("text", "training").mapInArrow(count, "number long, n long, uses long")
             .groupBy("number").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
+def _summed(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """The different numbers of all parts (numbers, values, ...), each with the sums of its values."""
+    numbers, *values = map(np.concatenate, zip(*held))
+    numbers, place = np.unique(numbers, return_inverse=True)
+    return numbers, *(np.bincount(place, v, len(numbers)) for v in values)
+
+
 def _columns(**values: np.ndarray) -> pa.RecordBatch:
     """Whole numbers, unsigned ones by their bits."""
     return pa.RecordBatch.from_pydict({k: v.view(np.int64) if v.dtype == np.uint64 else v.astype(np.int64) for k, v in values.items()})
 
 
-def score_grams(counted: DataFrame, depth: int, per_task: int = 1_000_000) -> DataFrame:
+def score_grams(counted: DataFrame, depth: int, per_task: int = 250_000) -> DataFrame:
     """log10 probability of the last byte of each gram, by a tree of contexts of ``depth`` bytes.
 
     ``counted``: number, n (0 for grams that the model has not seen) and uses; adds score.

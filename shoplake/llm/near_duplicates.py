@@ -33,7 +33,7 @@ _UPPER_TO_LOWER = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
 class WordHashes(dict):
     """64-bit hashes of words, remembered while they fit."""
 
-    LIMIT = 500_000
+    LIMIT = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > self.LIMIT:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +34,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batch: pa.RecordBatch, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in slices of up to ``size`` bytes or of one row.
+
+    What a task makes of a slice is many times its size, and a batch may hold thousands of long texts.
+    """
+    if batch.nbytes <= size or batch.num_rows < 2:
+        yield batch
+        return
+    half = batch.num_rows // 2
+    yield from portions(batch.slice(0, half), size)
+    yield from portions(batch.slice(half), size)
+
+
 def with_texts_read(df: DataFrame, column: str, added: str,
                     read: Callable[[list[str | None]], list[list]]) -> DataFrame:
-    """Append the columns ``added`` (a DDL list), which ``read`` makes from a batch of texts.
+    """Append the columns ``added`` (a DDL list), which ``read`` makes from a portion of the texts.
 
     All other columns pass through unchanged, NULLs included.
     """
@@ -43,7 +57,7 @@ def with_texts_read(df: DataFrame, column: str, added: str,
     kinds = to_arrow_schema(new)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in chain.from_iterable(map(portions, batches)):
             made = read(b.column(column).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, *(pa.array(v, f.type) for v, f in zip(made, kinds))],
