@@ -54,14 +54,13 @@ def _customers(raw: DataFrame) -> DataFrame:
         F.col("id").alias("source_id"),
         split_name("name", 1).alias("first_name"),
         split_name("name", 2).alias("last_name"),
-        F.col("name").alias("full_name"),
-        F.col("id").alias("__id"), F.col("name").alias("__name"))
+        F.col("name").alias("full_name"))
 
 
 def _stores(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("id").alias("source_id"), F.col("name").alias("store_name"),
-        "opened_at", "tax_rate", F.col("id").alias("__id"))
+        "opened_at", "tax_rate")
 
 
 def _products(raw: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def _products(raw: DataFrame) -> DataFrame:
 def _orders(raw: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     o = raw.select(F.col("id").alias("source_id"), F.col("customer").alias("__customer"),
                    F.col("store_id").alias("__store"), "ordered_at", "subtotal",
-                   "tax_paid", "order_total", F.col("id").alias("__id"))
+                   "tax_paid", "order_total")
     o = lookup_key(o, customers, "__customer", "source_id", "customer_id")
     o = lookup_key(o, stores, "__store", "source_id", "store_id")
     return o
@@ -79,26 +78,26 @@ def _orders(raw: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFram
 
 def _items(raw: DataFrame, products: DataFrame) -> DataFrame:
     i = raw.select(F.col("id").alias("source_id"), "order_id",
-                   F.col("sku").alias("__sku"), F.col("id").alias("__id"))
+                   F.col("sku").alias("__sku"))
     return lookup_key(i, products, "__sku", "sku", "product_id")
 
 
 def _supplies(raw: DataFrame, products: DataFrame) -> DataFrame:
     s = raw.select(F.col("id").alias("source_id"), "name", "cost", "perishable",
-                   F.col("sku").alias("__sku"), F.col("id").alias("__id"))
+                   F.col("sku").alias("__sku"))
     return lookup_key(s, products, "__sku", "sku", "product_id")
 
 
 def _tweets(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("id").alias("source_id"), "user_id", "tweeted_at",
-                      "content", F.col("id").alias("__id"))
+                      "content")
 
 
 CUSTOMERS = Model(
     name="customers", raw="raw_customers", key="customer_id", match=("source_id",),
     columns=("customer_id", "source_id", "first_name", "last_name", "full_name"),
     rules=(("ignore_case", "full_name"),),
-    order=lambda: natural_order("__id") + ascending(["__name"]),
+    order=lambda: natural_order("source_id") + ascending(["full_name"]),
     shape=_customers, cluster_by=("customer_id",),
     compared=("first_name", "last_name", "full_name"), person="source_id")
 
@@ -106,7 +105,7 @@ STORES = Model(
     name="stores", raw="raw_stores", key="store_id", match=("source_id",),
     columns=("store_id", "source_id", "store_name", "opened_at", "tax_rate"),
     rules=(("ignore_case", "store_name"),),
-    order=lambda: natural_order("__id") + ascending(["store_name", "opened_at", "tax_rate"]),
+    order=lambda: natural_order("source_id") + ascending(["store_name", "opened_at", "tax_rate"]),
     shape=_stores, check_pk=True, cluster_by=("store_id",),
     compared=("store_name", "opened_at", "tax_rate"))
 
@@ -124,7 +123,7 @@ ORDERS = Model(
     columns=("order_id", "source_id", "customer_id", "store_id", "ordered_at",
              "subtotal", "tax_paid", "order_total"),
     rules=(("strict", "order_total"), ("strict", "ordered_at")),
-    order=lambda: natural_order("__id") + ascending(
+    order=lambda: natural_order("source_id") + ascending(
         ["__customer", "__store", "ordered_at", "subtotal", "tax_paid", "order_total",
          "customer_id", "store_id"]),
     shape=_orders, depends=("customers", "stores"), check_pk=True,
@@ -135,7 +134,7 @@ ITEMS = Model(
     name="items", raw="raw_items", key="item_id", match=("source_id",),
     columns=("item_id", "source_id", "order_id", "product_id"),
     rules=(("strict", "order_id"), ("strict", "product_id")),
-    order=lambda: natural_order("__id") + ascending(["order_id", "__sku", "product_id"]),
+    order=lambda: natural_order("source_id") + ascending(["order_id", "__sku", "product_id"]),
     shape=_items, depends=("products",), cluster_by=("item_id",),
     compared=("order_id",))
 
@@ -143,7 +142,7 @@ SUPPLIES = Model(
     name="supplies", raw="raw_supplies", key="supply_id", match=("source_id", "product_id"),
     columns=("supply_id", "source_id", "name", "cost", "perishable", "product_id"),
     rules=(("ignore_case", "name"), ("strict", "cost"), ("null_safe", "perishable")),
-    order=lambda: natural_order("__id") + ascending(
+    order=lambda: natural_order("source_id") + ascending(
         ["__sku", "name", "cost", "perishable", "product_id"]),
     shape=_supplies, depends=("products",), check_pk=True,
     cluster_by=("source_id", "product_id"),
@@ -153,7 +152,7 @@ TWEETS = Model(
     name="tweets", raw="raw_tweets", key="tweet_id", match=("source_id",),
     columns=("tweet_id", "source_id", "user_id", "tweeted_at", "content"),
     rules=(),
-    order=lambda: natural_order("__id") + ascending(["user_id", "tweeted_at", "content"]),
+    order=lambda: natural_order("source_id") + ascending(["user_id", "tweeted_at", "content"]),
     shape=_tweets, cluster_by=("source_id",),
     published=("tweet_id", "tweeted_at", "content"),
     compared=("tweeted_at", "content"), person="user_id")

@@ -20,8 +20,9 @@ import re
 import uuid
 from dataclasses import dataclass, field
 from urllib.parse import unquote
+from zlib import crc32
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +31,15 @@ def plain_path(uri: str) -> str:
     return re.sub("^file:/+", "file:/", unquote(uri))
 
 
+def _key_digests(df: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """A number for each row's key (``__key``), of rows without a NULL in it, and the columns ``more``.
+
+    Looking for files shuffles these instead of keys and paths.  Keys that share a number
+    cost a rewrite that was not needed, never a wrong row.
+    """
+    return df.dropna(subset=keys).select(F.xxhash64(*keys).alias("__key"), *more)
+
+
 class Fs:
     """Minimal Hadoop FileSystem wrapper for small metadata files."""
 
@@ -232,11 +242,16 @@ class TableStore:
         cur = self.current(name)
         held = self.read(name, cur)
         files = set(map(plain_path, held.inputFiles()))
-        # File names only, and only of files with a row to replace.
-        touched = {plain_path(r[0]) for r in held.select(*keys, F.col("_metadata.file_path").alias("__file"))
-                   .join(gone, keys, "left_semi").select("__file").distinct().collect()}
-        if not touched <= files:
+        by_digest: dict[int, set[str]] = {}
+        for file in files:
+            by_digest.setdefault(crc32(file.rpartition("/")[2].encode()), set()).add(file)
+        # Digests of file names only, and only of files with a row to replace.
+        found = {r[0] for r in _key_digests(held, keys, F.crc32(F.col("_metadata.file_name").cast("binary")).alias("__file"))
+                 .join(_key_digests(gone.select(*(F.col(k).cast(held.schema[k].dataType) for k in keys)), keys),
+                       "__key", "left_semi").select("__file").distinct().collect()}
+        if not found <= by_digest.keys():
             raise RuntimeError(f"files of {name!r} changed while it was read")
+        touched = {file for digest in found for file in by_digest[digest]}
         rewritten = 0
         if touched:
             old = self.read(name, Version(cur.number, sorted(touched), cur.columns))

@@ -11,7 +11,7 @@ from shoplake.operators.checks import KeyViolation, check_primary_key, source_fr
 from shoplake.operators.incremental import detect_changes, keep_stable_keys, upsert
 from shoplake.operators.keys import assign_keys, lookup_key
 from shoplake.session import new_run_dir
-from shoplake.sources.store import TableStore
+from shoplake.sources.store import TableStore, _key_digests
 
 
 def test_natural_order_numbers_first_then_code_points_then_null(spark):
@@ -214,3 +214,17 @@ def test_integer_key_fails_without_ansi_mode(spark):
         assert [r.k for r in ok.select(integer_key(F.col("s")).alias("k")).collect()] == [7, -3]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_files_to_rewrite_are_found_by_digests_of_keys(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = [(i, f"key {i}", None if i % 3 else i) for i in range(40)]
+    store.publish("t", spark.createDataFrame(rows, "id long, name string, part long"), cluster_by=["id"])
+    held = store.read("t")
+    # Neither text keys nor paths are shuffled, and a NULL in a key matches nothing.
+    found = _key_digests(held, ["name", "part"], F.crc32(F.col("_metadata.file_name").cast("binary")).alias("__file"))
+    assert found.dtypes == [("__key", "bigint"), ("__file", "bigint")]
+    assert found.count() == 14
+    gone = spark.createDataFrame([("key 3", 3), ("key 4", None), ("key 6", 7)], "name string, part int")
+    store.replace_rows("t", ["name", "part"], gone, spark.createDataFrame([(99, "new", 9)], "id long, name string, part long"))
+    assert sorted(r.id for r in store.read("t").collect()) == [i for i in range(40) if i != 3] + [99]
