@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.tables import read_table, with_texts_read
+from shoplake.llm.tables import in_portions, read_table, with_texts_read
 from shoplake.session import new_run_dir
 
 #: Lower-cases A-Z and blanks every other ASCII character but digits and a-z.
@@ -226,7 +226,7 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, window: int = 1
     size_at = documents.columns.index("n_chars") if "n_chars" in documents.columns else None
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in in_portions(batches):
             texts, keep, changed = b.column(text_at).to_pylist(), [], {}
             *columns, hits = b.columns
             for row, hit in enumerate(hits.to_pylist()):

@@ -7,7 +7,6 @@ it stands a plain baseline, the frequencies of single words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.context_tree import ContextTree, ScoreTable, grams, log10_of_bytes, parent_nodes
 from shoplake.llm.near_duplicates import WordHashes
-from shoplake.llm.tables import fold, portions, read_table, stored, with_texts_read
+from shoplake.llm.tables import fold, in_portions, read_table, stored, with_texts_read
 
 _UPPER_TO_LOWER = bytes(b + 32 if 65 <= b < 91 else b for b in range(256))
 #: Bytes of text that are looked at together.
@@ -45,7 +44,7 @@ def _counted(texts: DataFrame, read: Callable[[list[bytes]], tuple[np.ndarray, n
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for b in chain.from_iterable(map(portions, batches)):
+        for b in in_portions(batches):
             learnt, first = b.column(1).to_numpy(zero_copy_only=False).astype(float), 0
             for part in lowered(b.column(0).to_pylist()):
                 found, sizes = read(part)

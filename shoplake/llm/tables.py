@@ -47,6 +47,11 @@ def portions(batch: pa.RecordBatch, size: int = 1 << 21) -> Iterator[pa.RecordBa
     yield from portions(batch.slice(half), size)
 
 
+def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in order, in portions."""
+    return chain.from_iterable(map(portions, batches))
+
+
 def with_texts_read(df: DataFrame, column: str, added: str,
                     read: Callable[[list[str | None]], list[list]]) -> DataFrame:
     """Append the columns ``added`` (a DDL list), which ``read`` makes from a portion of the texts.
@@ -57,7 +62,7 @@ def with_texts_read(df: DataFrame, column: str, added: str,
     kinds = to_arrow_schema(new)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in chain.from_iterable(map(portions, batches)):
+        for b in in_portions(batches):
             made = read(b.column(column).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, *(pa.array(v, f.type) for v, f in zip(made, kinds))],

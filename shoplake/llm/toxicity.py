@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.tables import fold, read_table, with_texts_read
+from shoplake.llm.tables import fold, in_portions, read_table, with_texts_read
 
 #: A sentence, unless it is blank.
 STRETCH = re.compile(r"[^.!?\n]+")
@@ -76,6 +76,12 @@ class ToxicityModel:
                 found.append((start, end, _any(rate)))
         return _any(total), found
 
+    def accepted(self, batches: Iterator[pa.RecordBatch], threshold: float = 0.5) -> Iterator[pa.RecordBatch]:
+        """The rows whose ``text`` scores below ``threshold``, read in small portions."""
+        for b in in_portions(batches):
+            yield b.filter(pa.array([self.judge(t, threshold)[0] < threshold
+                                     for t in b.column("text").to_pylist()], pa.bool_()))
+
 
 def _softplus(x: float) -> float:
     return x + math.log1p(math.exp(-x)) if x > 0 else math.log1p(math.exp(x))
@@ -216,11 +222,4 @@ def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Rows keep their columns.  Repeated rows get equal scores, and a row with a
     NULL id is judged by its text like any other.
     """
-    model = fit(documents, labels)
-
-    def calm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield b.filter(pa.array([model.judge(t, 0.5)[0] < 0.5
-                                     for t in b.column("text").to_pylist()], pa.bool_()))
-
-    return documents.mapInArrow(calm, documents.schema)
+    return documents.mapInArrow(fit(documents, labels).accepted, documents.schema)

@@ -2,12 +2,13 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components
 from shoplake.llm.decontamination import PassageAutomaton, StoredAutomata, benchmark_hits, without_passages
 from shoplake.llm.near_duplicates import MinHasher, WordHashes, near_duplicate_components, without_near_duplicates
-from shoplake.llm.toxicity import fit, score, sentences, without_toxic
+from shoplake.llm.toxicity import ToxicityModel, fit, score, sentences, without_toxic
 
 DOCS = "doc_id long, text string"
 
@@ -40,6 +41,13 @@ def test_toxicity_learns_from_document_labels_and_finds_the_sentence(spark):
     assert without_toxic(docs, marks).count() == 300
 
 
+def test_toxicity_filter_reads_long_texts_in_small_portions():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(8)), "text": ["word " * 200_000] * 8})
+    parts = list(ToxicityModel({}, -40.0, -40.0).accepted(iter([batch])))
+    assert [i for p in parts for i in p["doc_id"].to_pylist()] == list(range(8))
+    assert all(p.nbytes <= 1 << 21 for p in parts)
+
+
 def test_sentences_of_long_blank_texts():
     # Takes hours unless blank stretches are passed over once.
     text = " " * 1_000_000 + "one. \n\t! two ?!\x0b." + "\t" * 1_000_000
