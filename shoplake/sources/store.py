@@ -129,10 +129,15 @@ class Version:
 
 
 class TableStore:
-    """A folder of versioned tables; see the module docstring."""
+    """A folder of versioned tables; see the module docstring.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``compression`` is the Parquet codec of data files.  Many columns hold random ids written
+    as text, in which faster codecs than Zstandard find next to nothing to save.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compression: str = "zstd"):
         self.spark = spark
+        self.compression = compression
         self.root = root.rstrip("/")
         self.fs = Fs(spark)
         #: Data folders and versions that this store has made; it deletes no others.
@@ -194,7 +199,8 @@ class TableStore:
         # Observed above any shuffle, so only the writing pass is counted
         # (not the sampling pass of the range partitioning).
         seen = Observation()
-        df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists").parquet(path)
+        (df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists")
+         .parquet(path, compression=self.compression))
         return path, int(seen.get["n_rows"])
 
     def commit(self, name: str, data: str | list[str], columns: list[tuple[str, str]],

@@ -108,3 +108,10 @@ def test_a_folder_takes_few_jobs_and_its_own_progress_only(spark):
     assert 0 < len(jobs) <= 4
     assert "f1" not in str(store.current("_landing_progress").props)
     assert sorted(tuple(r) for r in store.read("raw_customers").collect()) == [("1", "x"), ("2", None)]
+
+
+def test_stored_ids_take_less_room_than_their_text(spark):
+    store = TableStore(spark, new_run_dir(spark, "ids"))
+    version = store.publish("ids", spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("id")))
+    size = sum(length for _, length, _ in store.fs.files(version.data[0]))
+    assert size < 0.8 * 32 * 20_000
