@@ -18,6 +18,7 @@ import json
 import os
 import re
 import struct
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -97,6 +98,23 @@ def shared_encoder(tokenizer: str, end_id: int) -> DocumentEncoder:
     return DocumentEncoder(tokenizer, end_id)
 
 
+def release_when_idle(seconds: float = 1.0) -> None:
+    """Drop the shared encoder unless another task takes it within ``seconds``.
+
+    Spark keeps worker processes for later stages, which need the memory themselves.
+    """
+    uses = shared_encoder.cache_info()
+
+    def release() -> None:
+        # A task that takes it just now has a reference of its own.
+        if shared_encoder.cache_info() == uses:
+            shared_encoder.cache_clear()
+
+    timer = threading.Timer(seconds, release)
+    timer.daemon = True
+    timer.start()
+
+
 class FrameWriter:
     """Writes one file; a frame is closed once it holds ``frame_bytes`` or more."""
 
@@ -243,6 +261,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str,
                 writer = FrameWriter(out)
             for doc_id, tokens in zip(b.column(0).to_pylist(), encoder.encode(b.column(1).to_pylist())):
                 writer.add(doc_id, tokens)
+        release_when_idle()
         if writer is not None:
             writer.finish()
             out.close()
